@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,14 @@ def json_type(value: Column) -> Column:
         .when(tag.startswith("ARRAY"), "array")
         .otherwise("number")
     )
+
+
+def object_value(document: Column) -> Column:
+    """The JSON object of a wrapped document as a variant."""
+    return F.try_variant_get(document, "$[0]", "variant")
+
+
+def explode_keys(df: DataFrame, obj: str) -> DataFrame:
+    """One row per top-level key of the variant object column ``obj``: adds ``key`` and ``value``."""
+    spark = df.sparkSession
+    return df.lateralJoin(spark.tvf.variant_explode(F.col(obj).outer())).drop("pos")

@@ -150,7 +150,13 @@ def routes_from_rows(rows) -> RouteSet:
         for d in items:
             by_pos.setdefault(d["field_position"], d)
         ordered = [by_pos[p] for p in sorted(by_pos)]
-        head = ordered[0]
+        head = dict(ordered[0])
+        # Route-level attributes repeat on every row of a route; a null type_value on some rows
+        # does not override the type the other rows declare.
+        declared_types = sorted({d["type_value"] for d in items if d["type_value"] is not None})
+        if len(declared_types) > 1:
+            raise ValueError(f"route {name} declares several type values: {declared_types}")
+        head["type_value"] = declared_types[0] if declared_types else None
         fields = tuple(
             Field(
                 key=d["field_key"],
@@ -203,22 +209,29 @@ def field_slots(routes: RouteSet) -> dict[tuple[bool, str], int]:
     return slots
 
 
-def _slot_columns(routes: RouteSet) -> list[Column]:
-    """Field variants, type tags and string casts, extracted once per delivery and key."""
+def _slot_columns(routes: RouteSet) -> tuple[list[Column], list[Column]]:
+    """Field variants, type tags and string casts, extracted once per delivery and key.
+
+    A slot is only extracted for deliveries that some route reading it takes, so each delivery
+    pays for the fields of its own route, not for every field of every route.
+    """
     slots = field_slots(routes)
-    topics_of: dict[tuple[bool, str], set] = {}
+    readers: dict[tuple[bool, str], list[Route]] = {}
     tagged: set = set()
     for r in routes:
         for f in r.fields:
             slot = (r.fold_case, r.lookup_key(f))
-            topics_of.setdefault(slot, set()).add(r.topic)
+            if r not in readers.setdefault(slot, []):
+                readers[slot].append(r)
             if f.kind != "text":
                 tagged.add(slot)
     cols = []
     for (fold, key), i in slots.items():
         doc = F.col("folded") if fold else F.col("doc")
-        v = F.when(F.col("topic").isin(sorted(topics_of[(fold, key)])), field_variant(doc, key))
-        cols.append(v.alias(f"_f{i}"))
+        needed = F.lit(False)
+        for r in readers[(fold, key)]:
+            needed = needed | selects(r)
+        cols.append(F.when(needed, field_variant(doc, key)).alias(f"_f{i}"))
     staged = []
     for (fold, key), i in slots.items():
         v = F.col(f"_f{i}")
@@ -229,14 +242,16 @@ def _slot_columns(routes: RouteSet) -> list[Column]:
 
 
 def parse_messages(messages: DataFrame, routes: RouteSet, keep: list[str] | None = None) -> DataFrame:
-    """Decode and parse each delivery once, and extract every field that some route reads.
+    """Decode and parse each delivery once, and extract the fields its routes read.
 
     Adds ``value_text`` (UTF-8 with replacement), ``doc`` (wrapped parse of the text), ``folded``
     (wrapped parse of the lowercased text, only on topics read by a case-folding route),
-    ``is_object``, ``type_variant`` (the exact key ``messageTypeId``) and, per field slot, the value
-    (``_f<i>``), its type tag (``_g<i>``) and its string cast (``_s<i>``).
+    ``is_object``, ``type_variant`` and ``type_tag`` / ``type_text`` (the exact key
+    ``messageTypeId``) and, per field slot, the value (``_f<i>``), its type tag (``_g<i>``) and its
+    string cast (``_s<i>``).
     """
     keep = keep if keep is not None else [c for c in ENVELOPE_COLUMNS if c in messages.columns]
+    messages = spread(messages)
     text = decode_text(F.col("value"))
     base = messages.select(*[F.col(c) for c in keep], text.alias("value_text"))
     fold_topics = routes.fold_topics()
@@ -252,46 +267,71 @@ def parse_messages(messages: DataFrame, routes: RouteSet, keep: list[str] | None
         folded.alias("folded"),
     )
     parsed = materialize(with_docs, [F.col(c) for c in with_docs.columns])
-    variants, staged = _slot_columns(routes)
-    extracted = parsed.select(
-        "*",
-        is_single_object(F.col("value_text"), F.col("doc")).alias("is_object"),
-        field_variant(F.col("doc"), TYPE_KEY).alias("type_variant"),
-        *variants,
+    type_variant = field_variant(F.col("doc"), TYPE_KEY)
+    typed = materialize(
+        parsed,
+        [F.col(c) for c in parsed.columns]
+        + [
+            is_single_object(F.col("value_text"), F.col("doc")).alias("is_object"),
+            type_variant.alias("type_variant"),
+        ],
     )
+    typed = typed.withColumn("type_tag", F.schema_of_variant(F.col("type_variant"))).withColumn(
+        "type_text", F.when(F.col("type_tag") == "STRING", F.try_variant_get(F.col("type_variant"), "$", "string"))
+    )
+    typed = materialize(typed, [F.col(c) for c in typed.columns])
+    variants, staged = _slot_columns(routes)
+    extracted = typed.select("*", *variants)
     return extracted.select("*", *staged)
 
 
-# ---------------------------------------------------------------------------------------------
-# Judging
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread a batch that arrives in fewer partitions than the cluster has cores.
 
+    A single large file or a small micro-batch can arrive as one partition, and routing is CPU
+    bound. Only then is the batch redistributed (round robin); a scan that is already wide is left
+    as it is, so large backfills add no shuffle.
+    """
+    if messages.isStreaming:
+        return messages
+    spark = messages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
 
-def _type_text() -> Column:
-    tv = F.col("type_variant")
-    return F.when(F.schema_of_variant(tv) == "STRING", F.try_variant_get(tv, "$", "string"))
+
+# ---------------------------------------------------------------------------------------------
+# Judging
 
 
 def selects(route: Route) -> Column:
     """True when the route takes the delivery (topic and, for typed routes, the type string)."""
     cond = F.col("topic") == F.lit(route.topic)
     if route.type_value is not None:
-        cond = cond & F.coalesce(_type_text() == F.lit(route.type_value), F.lit(False))
+        cond = cond & F.coalesce(F.col("type_text") == F.lit(route.type_value), F.lit(False))
     return cond
 
 
 @dataclass(frozen=True)
 class FieldCheck:
     field: Field
-    variant: Column
+    value_in: C.FieldValue
     converted: C.Converted
 
+    @property
+    def variant(self) -> Column:
+        return self.value_in.variant
+
     @property
     def present(self) -> Column:
         return self.variant.isNotNull()
 
     @property
     def json_null(self) -> Column:
-        return F.coalesce(F.is_variant_null(self.variant), F.lit(False))
+        if self.field.kind == "text":
+            return F.coalesce(F.is_variant_null(self.variant), F.lit(False))
+        return F.coalesce(self.value_in.tag == "VOID", F.lit(False))
 
     @property
     def valid(self) -> Column:
@@ -322,7 +362,7 @@ def field_checks(route: Route, slots: dict[tuple[bool, str], int]) -> list[Field
     for f in route.fields:
         i = slots[(route.fold_case, route.lookup_key(f))]
         fv = C.FieldValue(F.col(f"_f{i}"), F.col(f"_g{i}"), F.col(f"_s{i}"))
-        checks.append(FieldCheck(f, fv.variant, C.convert(f.kind, fv)))
+        checks.append(FieldCheck(f, fv, C.convert(f.kind, fv)))
     return checks
 
 
@@ -333,25 +373,30 @@ def route_reason(route: Route, slots: dict[tuple[bool, str], int]) -> Column:
     return F.when(~doc_ok, F.lit(MALFORMED)).otherwise(F.coalesce(*reasons) if reasons else F.lit(None))
 
 
-def route_values(route: Route, slots: dict[tuple[bool, str], int]) -> list[Column]:
-    """Output columns of the route in table order (fields, extra columns, c_date)."""
+def route_named_values(route: Route, slots: dict[tuple[bool, str], int]) -> list[tuple[str, Column]]:
+    """(column name, expression) of the route's output in table order: fields, extras, c_date."""
     checks = field_checks(route, slots)
-    cols = [c.value().alias(c.field.name) for c in checks]
+    cols = [(c.field.name, c.value()) for c in checks]
     for c in checks:
         extra = c.extra_value()
         if extra is not None:
-            cols.append(extra.alias(C.extra_column(c.field.kind)[0]))
+            cols.append((C.extra_column(c.field.kind)[0], extra))
     time_check = next(c for c in checks if c.field.name == route.time_output())
-    cols.append(C.partition_date(time_check.value()).alias("c_date"))
+    cols.append(("c_date", C.partition_date(time_check.value())))
     return cols
 
 
+def route_values(route: Route, slots: dict[tuple[bool, str], int]) -> list[Column]:
+    """Output columns of the route in table order (fields, extra columns, c_date)."""
+    return [col.alias(name) for name, col in route_named_values(route, slots)]
+
+
 def topic_gate(routes: RouteSet) -> Column:
     """Outcome decided before any route judges: unrouted topic, malformed JSON, or bad type key."""
     topics = routes.topics()
     typed = routes.typed_topics()
     tv = F.col("type_variant")
-    bad_type = F.col("topic").isin(typed) & tv.isNotNull() & (F.schema_of_variant(tv) != "STRING") if typed else F.lit(False)
+    bad_type = F.col("topic").isin(typed) & tv.isNotNull() & (F.col("type_tag") != "STRING") if typed else F.lit(False)
     return (
         F.when(~F.col("topic").isin(topics), F.lit(UNROUTED))
         .when(~F.coalesce(F.col("is_object"), F.lit(False)), F.lit(MALFORMED))
@@ -389,7 +434,13 @@ def judge(parsed: DataFrame, routes: RouteSet) -> DataFrame:
         .otherwise(F.lit(UNROUTED))
     )
     reason = F.when(outcome == REJECTED, F.coalesce(gate, first_reason))
-    return staged.select(*[F.col(c) for c in parsed.columns], outcome.alias("outcome"), reason.alias("reject_reason"))
+    return staged.select(
+        *[F.col(c) for c in parsed.columns],
+        *[F.col(n) for n in names],
+        gate,
+        outcome.alias("outcome"),
+        reason.alias("reject_reason"),
+    )
 
 
 @dataclass
@@ -406,12 +457,49 @@ class Routed:
     def where(self, condition: Column) -> "Routed":
         return Routed(self.df.where(condition), self.routes)
 
-    def rows(self, route_name: str, envelope: list[str] | None = None) -> DataFrame:
-        """Typed rows of one route, in table column order (optionally led by envelope columns)."""
+    def verdict(self, route_name: str) -> Column:
+        """Null when the route does not take the delivery, empty text when it accepts, else the reason."""
+        return F.col(f"_verdict_{self.routes.routes.index(self.routes.by_name(route_name))}")
+
+    def accepts(self, route_name: str) -> Column:
+        """True when the route accepts the delivery (several routes may accept one delivery)."""
+        return F.coalesce(self.verdict(route_name) == "", F.lit(False))
+
+    def takes(self, route_name: str) -> Column:
+        return self.verdict(route_name).isNotNull()
+
+    def judged_by(self, route_name: str) -> Column:
+        """The route takes the delivery and judges its fields: the payload is one well-formed object
+        (after case folding, for a folding route) with a usable type key."""
         route = self.routes.by_name(route_name)
+        cond = self.takes(route_name) & F.col("_gate").isNull()
+        if route.fold_case:
+            cond = cond & F.col("folded").isNotNull()
+        return cond
+
+    def field_checks(self, route_name: str) -> list["FieldCheck"]:
+        return field_checks(self.routes.by_name(route_name), field_slots(self.routes))
+
+    def value_of(self, route_name: str, column: str) -> Column:
+        return dict(route_named_values(self.routes.by_name(route_name), field_slots(self.routes)))[column]
+
+    def values(self, route_name: str) -> list[Column]:
+        """The route's output columns (fields, extra columns, c_date) as expressions."""
+        return route_values(self.routes.by_name(route_name), field_slots(self.routes))
+
+    def c_date(self) -> Column:
+        """``c_date`` of the accepting route (null for rejected and unrouted deliveries)."""
         slots = field_slots(self.routes)
+        expr = F.lit(None).cast("string")
+        for r in reversed(self.routes.routes):
+            c_date = dict(route_named_values(r, slots))["c_date"]
+            expr = F.when(F.col("outcome") == r.name, c_date).otherwise(expr)
+        return expr
+
+    def rows(self, route_name: str, envelope: list[str] | None = None) -> DataFrame:
+        """Typed rows of one route, in table column order (optionally led by envelope columns)."""
         lead = [F.col(c) for c in (envelope or [])]
-        return self.df.where(F.col("outcome") == route.name).select(*lead, *route_values(route, slots))
+        return self.df.where(self.accepts(route_name)).select(*lead, *self.values(route_name))
 
     def rejects(self) -> DataFrame:
         """Rejected deliveries with their payload text (original case) and first failing reason."""

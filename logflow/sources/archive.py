@@ -90,12 +90,38 @@ def read_route_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Archived deliveries read as a stream (file source with the broker envelope schema).
 
-    ``path`` is a folder of Parquet files, or one file; new files become new micro-batches.
+    ``path`` is a folder of Parquet files (each new file joins a later micro-batch) or the folder
+    holding ``topic_messages.parquet``, or that file itself.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    target = path.rstrip("/")
+    if not target.endswith(".parquet"):
+        candidate = table_path(target, "topic_messages")
+        if _exists(spark, candidate):
+            target = candidate
+    if target.endswith(".parquet") and _is_file(spark, target):
+        # The file source watches folders; a one-name glob watches exactly this file.
+        parent, name = target.rsplit("/", 1)
+        return reader.option("basePath", parent).parquet(f"{parent}/{{{name}}}")
+    return reader.parquet(target)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
 def kafka_stream_options(

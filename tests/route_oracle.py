@@ -182,11 +182,12 @@ def build_routes(spec_rows):
             seen.add(d["field_position"])
             fields.append(d)
         head = fields[0]
+        types = {d["type_value"] for d in rows if d["type_value"] is not None}
         out.append(
             {
                 "name": name,
                 "topic": head["topic"],
-                "type_value": head["type_value"],
+                "type_value": min(types) if types else None,
                 "fold_case": bool(head["fold_case"]),
                 "fields": fields,
             }
