@@ -228,10 +228,7 @@ def _slot_columns(routes: RouteSet) -> tuple[list[Column], list[Column]]:
     cols = []
     for (fold, key), i in slots.items():
         doc = F.col("folded") if fold else F.col("doc")
-        needed = F.lit(False)
-        for r in readers[(fold, key)]:
-            needed = needed | selects(r)
-        cols.append(F.when(needed, field_variant(doc, key)).alias(f"_f{i}"))
+        cols.append(F.when(takes_any(readers[(fold, key)]), field_variant(doc, key)).alias(f"_f{i}"))
     staged = []
     for (fold, key), i in slots.items():
         v = F.col(f"_f{i}")
@@ -305,6 +302,25 @@ def spread(messages: DataFrame) -> DataFrame:
 # Judging
 
 
+def takes_any(routes: list[Route]) -> Column:
+    """True when any of ``routes`` takes the delivery: one topic test and one type list per topic."""
+    by_topic: dict[str, set] = {}
+    whole_topic: set = set()
+    for r in routes:
+        if r.type_value is None:
+            whole_topic.add(r.topic)
+        else:
+            by_topic.setdefault(r.topic, set()).add(r.type_value)
+    cond = F.lit(False)
+    for topic in sorted(whole_topic):
+        cond = cond | (F.col("topic") == topic)
+    for topic, types in sorted(by_topic.items()):
+        if topic in whole_topic:
+            continue
+        cond = cond | ((F.col("topic") == topic) & F.coalesce(F.col("type_text").isin(sorted(types)), F.lit(False)))
+    return cond
+
+
 def selects(route: Route) -> Column:
     """True when the route takes the delivery (topic and, for typed routes, the type string)."""
     cond = F.col("topic") == F.lit(route.topic)
@@ -489,11 +505,20 @@ class Routed:
 
     def c_date(self) -> Column:
         """``c_date`` of the accepting route (null for rejected and unrouted deliveries)."""
+        return self.accepted_text(lambda r: r.time_output(), C.partition_date)
+
+    def accepted_text(self, column_of, transform=None) -> Column:
+        """A text output column of the accepting route, straight from its field slot.
+
+        Valid for string kinds (``time``, ``str``, ``text`` of a string): an accepted value is its text.
+        """
         slots = field_slots(self.routes)
         expr = F.lit(None).cast("string")
         for r in reversed(self.routes.routes):
-            c_date = dict(route_named_values(r, slots))["c_date"]
-            expr = F.when(F.col("outcome") == r.name, c_date).otherwise(expr)
+            name = column_of(r)
+            f = next(f for f in r.fields if f.name == name)
+            text = F.col(f"_s{slots[(r.fold_case, r.lookup_key(f))]}")
+            expr = F.when(F.col("outcome") == r.name, transform(text) if transform else text).otherwise(expr)
         return expr
 
     def rows(self, route_name: str, envelope: list[str] | None = None) -> DataFrame:
@@ -510,6 +535,22 @@ class Routed:
     def outcomes(self, extra: list[str] | None = None) -> DataFrame:
         return self.df.select("topic", "partition", "offset", *(extra or []), "outcome", "reject_reason")
 
+    def fan_out(self, extra: list[str] | None = None) -> "FanOut":
+        """A narrow frame for writing every output of the batch: one row struct per route.
+
+        Only what the outputs need is kept (envelope, outcome, reason, the payload text of
+        rejects, and each accepting route's typed row), so caching it is cheap.
+        """
+        lead = ["topic", "partition", "offset"] + list(extra or [])
+        cols = [F.col(c) for c in lead] + [
+            F.when(F.col("outcome") == REJECTED, F.col("value_text")).alias("value_text"),
+            F.col("outcome"),
+            F.col("reject_reason"),
+        ]
+        for i, r in enumerate(self.routes.routes):
+            cols.append(F.when(self.accepts(r.name), F.struct(*self.values(r.name))).alias(f"_row_{i}"))
+        return FanOut(self.df.select(*cols), self.routes, lead)
+
     def persist(self, storage_level=None) -> "Routed":
         from pyspark import StorageLevel
 
@@ -520,9 +561,10 @@ class Routed:
         self.df.unpersist()
 
 
-def route_messages(messages: DataFrame, routes: RouteSet) -> Routed:
-    """Parse and judge deliveries under ``routes``."""
-    return Routed(judge(parse_messages(messages, routes), routes), routes)
+def route_messages(messages: DataFrame, routes: RouteSet, extra: list[str] | None = None) -> Routed:
+    """Parse and judge deliveries under ``routes``; ``extra`` input columns are carried along."""
+    keep = [c for c in ENVELOPE_COLUMNS if c in messages.columns] + list(extra or [])
+    return Routed(judge(parse_messages(messages, routes, keep), routes), routes)
 
 
 def route_topic(messages: DataFrame, routes: RouteSet, topic: str) -> Routed:
@@ -534,7 +576,62 @@ def route_topic(messages: DataFrame, routes: RouteSet, topic: str) -> Routed:
     return route_messages(messages.where(F.col("topic") == topic), same_topic)
 
 
+def competitors(routes: RouteSet, route_name: str) -> RouteSet:
+    """The route plus every route that can take the same deliveries (same topic, same or no type)."""
+    route = routes.by_name(route_name)
+    return RouteSet(
+        [
+            r
+            for r in routes
+            if r.topic == route.topic
+            and (r.type_value is None or route.type_value is None or r.type_value == route.type_value)
+        ]
+    )
+
+
+def route_one(messages: DataFrame, routes: RouteSet, route_name: str) -> Routed:
+    """Judge only what one route's table needs: its topic, and the routes competing for its deliveries.
+
+    Outcomes of the deliveries the route takes equal those of full routing; deliveries of other
+    types are left to their own routes (they come out unrouted here).
+    """
+    route = routes.by_name(route_name)
+    return route_messages(messages.where(F.col("topic") == route.topic), competitors(routes, route_name))
+
+
 def load_route(messages: DataFrame, routes: RouteSet, route_name: str, envelope: list[str] | None = None) -> DataFrame:
     """Accepted rows of one route, reading only its topic's deliveries."""
-    route = routes.by_name(route_name)
-    return route_topic(messages, routes, route.topic).rows(route_name, envelope)
+    return route_one(messages, routes, route_name).rows(route_name, envelope)
+
+
+@dataclass
+class FanOut:
+    """Per delivery: outcome, reason, reject text and each accepting route's row (see Routed.fan_out)."""
+
+    df: DataFrame
+    routes: RouteSet
+    lead: list[str]
+
+    def rows(self, route_name: str) -> DataFrame:
+        i = self.routes.routes.index(self.routes.by_name(route_name))
+        return self.df.where(F.col(f"_row_{i}").isNotNull()).select(f"_row_{i}.*")
+
+    def rejects(self) -> DataFrame:
+        return self.df.where(F.col("outcome") == REJECTED).select(
+            "topic", "partition", "offset", F.col("value_text").alias("value"), "reject_reason"
+        )
+
+    def outcomes(self, extra: list[str] | None = None) -> DataFrame:
+        return self.df.select("topic", "partition", "offset", *(extra or []), "outcome", "reject_reason")
+
+    def where(self, condition: Column) -> "FanOut":
+        return FanOut(self.df.where(condition), self.routes, self.lead)
+
+    def persist(self, storage_level=None) -> "FanOut":
+        from pyspark import StorageLevel
+
+        self.df = self.df.persist(storage_level or StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        self.df.unpersist()

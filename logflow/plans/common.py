@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.operators.routing import RouteSet, Routed, route_messages, route_topic, routes_from_spec
+from logflow.operators.routing import RouteSet, Routed, route_messages, route_one, routes_from_spec
 from logflow.session import RECOMMENDED_CONF
 from logflow.sources.archive import read_messages, read_route_fields
 
@@ -38,7 +38,7 @@ def route_rows_at(spark: SparkSession, data_dir: str, route_name: str) -> DataFr
     """Rows a route table receives from the whole archive (repeated deliveries kept)."""
     prepare(spark)
     routes = routes_at(spark, data_dir)
-    return route_topic(messages_at(spark, data_dir), routes, routes.by_name(route_name).topic).rows(route_name)
+    return route_one(messages_at(spark, data_dir), routes, route_name).rows(route_name)
 
 
 def utc_day(ts: Column) -> Column:

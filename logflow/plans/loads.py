@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logflow.operators.routing import REJECTED, Routed, route_messages, route_topic
+from logflow.operators.routing import REJECTED, route_messages, route_one
 from logflow.plans.common import messages_at, prepare, routes_at, utc_day
 from logflow.session import new_run_dir
 from logflow.sinks.route_writer import outcome_counts, write_routed
@@ -69,22 +69,16 @@ def load_table(spark: SparkSession, data_dir: str, route_name: str, out_root: st
     routes = routes_at(spark, data_dir)
     route = routes.by_name(route_name)
     layout = TableLayout(out_root or new_run_dir(spark, route_name))
-    routed = route_topic(messages_at(spark, data_dir), routes, route.topic).persist()
+    routed = route_one(messages_at(spark, data_dir), routes, route_name)
+    taken = routed.where(routed.takes(route_name)).fan_out().persist()
     try:
-        counts = (
-            routed.df.where(routed.takes(route_name))
-            .groupBy(routed.accepts(route_name).alias("accepted"))
-            .count()
-            .collect()
-        )
-        by_flag = {r["accepted"]: r["count"] for r in counts}
-        if by_flag.get(True, 0) > 0:
-            append(routed.rows(route_name), layout.table(route.table_name), ["c_date"])
-        if by_flag.get(False, 0) > 0:
-            taken = Routed(routed.df.where(routed.takes(route_name)), routed.routes)
+        counts = outcome_counts(taken)
+        if sum(n for (_, o), n in counts.items() if o == route_name) > 0:
+            append(taken.rows(route_name), layout.table(route.table_name), ["c_date"], rebalance=True)
+        if sum(n for (_, o), n in counts.items() if o == REJECTED) > 0:
             append(taken.rejects().drop("topic"), layout.rejects_of(route.topic))
     finally:
-        routed.unpersist()
+        taken.unpersist()
     return read_route_table(spark, layout, routes, route_name)
 
 
@@ -173,9 +167,9 @@ def backfill(
         messages = messages.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
     if end is not None:
         messages = messages.where(F.col("timestamp") < F.lit(end).cast("timestamp"))
-    routed = route_messages(messages, routes).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = route_messages(messages, routes).fan_out().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return write_routed(routed, layout, rebalance=rebalance)
+        return write_routed(routed, layout, rebalance=rebalance, shared_writer=True)
     finally:
         routed.unpersist()
 
@@ -197,11 +191,9 @@ def reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     routes = routes_at(spark, data_dir)
     layout = TableLayout(new_run_dir(spark, "rejects"))
-    routed = route_messages(messages_at(spark, data_dir), routes).persist()
+    routed = route_messages(messages_at(spark, data_dir), routes).fan_out().persist()
     try:
-        topics = [r["topic"] for r in routed.df.where(F.col("outcome") == REJECTED).select("topic").distinct().collect()]
-        for topic in sorted(topics):
-            append(routed.rejects().where(F.col("topic") == topic).drop("topic"), layout.rejects_of(topic))
+        append(routed.rejects(), layout.rejects, ["topic"])
     finally:
         routed.unpersist()
     return read_rejects(spark, layout)
@@ -259,14 +251,13 @@ def reload_partition(spark: SparkSession, messages: DataFrame, routes, layout: T
     from logflow.operators.archive_ops import one_per_position
 
     routed = route_messages(one_per_position(messages), routes)
-    staged = routed.df.where(routed.c_date() == day)
-    staged = Routed(staged, routes).persist()
+    staged = routed.where(routed.c_date() == day).fan_out().persist()
     try:
         counts = outcome_counts(staged)
         for r in routes:
             if sum(n for (_, o), n in counts.items() if o == r.name) == 0:
                 continue
-            overwrite_partitions(staged.rows(r.name), layout.table(r.table_name), ["c_date"])
+            overwrite_partitions(staged.rows(r.name).hint("rebalance", "c_date"), layout.table(r.table_name), ["c_date"])
     finally:
         staged.unpersist()
 

@@ -104,9 +104,9 @@ def resume_after_stop(spark: SparkSession, data_dir: str, group_id: str = DEFAUL
     starts = O.resume_positions(msgs, read_offset_commits(spark, data_dir), read_partition_bounds(spark, data_dir), group_id, policy)
     pending = O.from_positions(msgs, starts)
     layout = TableLayout(new_run_dir(spark, "resume"))
-    routed = route_messages(pending, routes).persist()
+    routed = route_messages(pending, routes).fan_out().persist()
     try:
-        counts = write_routed(routed, layout)
+        counts = write_routed(routed, layout, shared_writer=True)
         ok_topics = sorted({t for (t, _) in counts})
         new_positions = O.advance_positions(
             starts.select("topic", "partition", F.col("start_offset").alias("committed_offset")), routed.df, ok_topics
@@ -152,13 +152,13 @@ def incremental_catchup(
     starts = O.resume_positions(msgs, read_offset_commits(spark, data_dir), read_partition_bounds(spark, data_dir), group_id, policy)
     pending = assign_rounds(O.from_positions(msgs, starts), per_round)
     layout = TableLayout(new_run_dir(spark, "catchup"))
-    routed = route_messages(pending, routes).persist()
+    routed = route_messages(pending, routes, extra=["round"]).fan_out(extra=["round"]).persist()
     try:
         last_round = routed.df.agg(F.max("round")).first()[0] or 0
         positions = starts.select("topic", "partition", F.col("start_offset").alias("committed_offset"))
         for k in range(1, last_round + 1):
             batch = routed.where(F.col("round") == k)
-            counts = write_routed(batch, layout, ledger_extra=["round"])
+            counts = write_routed(batch, layout, ledger_extra=["round"], shared_writer=True)
             ok_topics = sorted({t for (t, _) in counts})
             advanced = O.advance_positions(positions, batch.df, ok_topics)
             append(advanced.withColumn("round", F.lit(k)).withColumn("group_id", F.lit(group_id)), layout.positions)

@@ -58,9 +58,7 @@ def daily_route_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Accepted records that reached the broker more than ``threshold_seconds`` after their c_time."""
     routed = routed_at(spark, data_dir)
-    c_time = F.lit(None).cast("string")
-    for r in reversed(routed.routes.routes):
-        c_time = F.when(F.col("outcome") == r.name, routed.value_of(r.name, r.time_output())).otherwise(c_time)
+    c_time = routed.accepted_text(lambda r: r.time_output())
     accepted = routed.df.where(~F.col("outcome").isin(REJECTED, UNROUTED)).select(
         F.col("outcome").alias("route_name"), "topic", "partition", "offset", c_time.alias("c_time"), "timestamp"
     )
@@ -97,7 +95,14 @@ def _objects(messages: DataFrame) -> DataFrame:
     text = decode_text(F.col("value"))
     parsed = materialize(
         messages.select("topic", "partition", "offset", "timestamp", text.alias("value_text")),
-        [F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp"), F.col("value_text"), parse_document(text).alias("doc")],
+        [
+            F.col("topic"),
+            F.col("partition"),
+            F.col("offset"),
+            F.col("timestamp"),
+            F.col("value_text"),
+            parse_document(F.col("value_text")).alias("doc"),
+        ],
     )
     return parsed.where(is_single_object(F.col("value_text"), F.col("doc"))).withColumn("obj", object_value(F.col("doc")))
 

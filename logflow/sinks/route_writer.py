@@ -1,8 +1,9 @@
 """Fan one judged batch out to its route tables, the per-topic reject locations and the ledger.
 
-The batch is persisted by the caller, so the parse runs once however many tables receive rows. One
-small aggregate over the persisted batch tells which routes have rows; routes without rows create
-no table and no partition.
+The caller persists the batch's fan-out frame (see ``Routed.fan_out``), so the parse runs once
+however many tables receive rows. One small aggregate over it tells which routes have rows; routes
+without rows create no table and no partition. Table appends are rebalanced by ``c_date`` (AQE
+splits large days and merges small ones), so each day gets a few well-sized files.
 """
 
 from __future__ import annotations
@@ -11,41 +12,60 @@ from collections.abc import Callable
 
 from pyspark.sql import functions as F
 
-from logflow.operators.routing import REJECTED, UNROUTED, Routed
+from logflow.operators.routing import REJECTED, UNROUTED, FanOut
 from logflow.sinks.tables import BATCH_COLUMN, TableLayout, append, overwrite_partitions
 
 
-def outcome_counts(routed: Routed) -> dict[tuple[str, str], int]:
+def outcome_counts(routed: FanOut) -> dict[tuple[str, str], int]:
     """(topic, outcome) -> deliveries; at most (routes + 2) x topics rows reach the driver."""
     rows = routed.df.groupBy("topic", "outcome").count().collect()
     return {(r["topic"], r["outcome"]): r["count"] for r in rows}
 
 
 def write_routed(
-    routed: Routed,
+    routed: FanOut,
     layout: TableLayout,
     *,
-    rebalance: bool = False,
+    rebalance: bool = True,
     ledger: bool = True,
     before_write: Callable[[str], None] | None = None,
     ledger_extra: list[str] | None = None,
+    shared_writer: bool = False,
+    parallel_writes: int = 4,
 ) -> dict[tuple[str, str], int]:
     """Append accepted rows, rejects and (optionally) the outcome ledger of one batch.
 
+    Route tables are appended by up to ``parallel_writes`` concurrent jobs over the cached batch.
+    With ``shared_writer`` (one writer for all topics, as in a batch backfill) the rejects and the
+    ledger are each one job partitioned by topic; otherwise every topic writes its own folders, so
+    concurrent per-topic writers never share one.
+
     ``before_write(table)`` runs before each table append; user code may raise there to stop the
     batch (the caller's progress then stays where it was). Returns the outcome counts.
     """
     counts = outcome_counts(routed)
-    for route in routed.routes:
-        if sum(n for (t, o), n in counts.items() if o == route.name) == 0:
-            continue
-        if before_write:
-            before_write(route.table_name)
+    targets = [r for r in routed.routes if sum(n for (_, o), n in counts.items() if o == r.name) > 0]
+
+    def write_route(route) -> None:
         append(routed.rows(route.name), layout.table(route.table_name), ["c_date"], rebalance=rebalance)
+
+    if before_write:
+        for route in targets:
+            before_write(route.table_name)
+            write_route(route)
+    else:
+        run_concurrently([lambda r=r: write_route(r) for r in targets], parallel_writes)
+
     reject_topics = sorted({t for (t, o), n in counts.items() if o == REJECTED and n > 0})
+    if before_write and reject_topics:
+        before_write("_rejects")
+    if shared_writer:
+        if reject_topics:
+            append(routed.rejects(), layout.rejects, ["topic"])
+        if ledger and counts:
+            append(routed.outcomes(ledger_extra), layout.ledger, ["topic"])
+        return counts
     for topic in reject_topics:
-        if before_write:
-            before_write("_rejects")
         rows = routed.rejects().where(F.col("topic") == topic).drop("topic")
         append(rows, layout.rejects_of(topic))
     if ledger:
@@ -55,8 +75,21 @@ def write_routed(
     return counts
 
 
+def run_concurrently(actions: list[Callable[[], None]], workers: int) -> None:
+    """Run independent Spark actions from a few driver threads; the first error is raised."""
+    if workers <= 1 or len(actions) <= 1:
+        for a in actions:
+            a()
+        return
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
 def write_routed_once(
-    routed: Routed,
+    routed: FanOut,
     layout: TableLayout,
     batch_id: str,
     *,
@@ -74,7 +107,7 @@ def write_routed_once(
             continue
         if before_write:
             before_write(route.table_name)
-        rows = routed.rows(route.name).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        rows = routed.rows(route.name).withColumn(BATCH_COLUMN, F.lit(batch_id)).hint("rebalance", "c_date")
         overwrite_partitions(rows, layout.table(route.table_name), [BATCH_COLUMN, "c_date"])
     for topic in sorted({t for (t, o), n in counts.items() if o == REJECTED and n > 0}):
         rows = routed.rejects().where(F.col("topic") == topic).drop("topic").withColumn(BATCH_COLUMN, F.lit(batch_id))
