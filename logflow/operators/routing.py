@@ -238,6 +238,28 @@ def _slot_columns(routes: RouteSet) -> tuple[list[Column], list[Column]]:
     return cols, staged
 
 
+def conversion_slots(routes: RouteSet) -> dict[tuple[int, str], int]:
+    """One slot per distinct (field slot, kind): each conversion is computed once per delivery."""
+    slots = field_slots(routes)
+    conv: dict[tuple[int, str], int] = {}
+    for r in routes:
+        for f in r.fields:
+            conv.setdefault((slots[(r.fold_case, r.lookup_key(f))], f.kind), len(conv))
+    return conv
+
+
+def _conversion_columns(routes: RouteSet) -> list[Column]:
+    cols = []
+    for (i, kind), j in conversion_slots(routes).items():
+        fv = C.FieldValue(F.col(f"_f{i}"), F.col(f"_g{i}"), F.col(f"_s{i}"))
+        converted = C.convert(kind, fv)
+        cols.append(converted.value.cast(C.stored_type(kind)).alias(f"_c{j}"))
+        extra = C.extra_column(kind)
+        if extra is not None:
+            cols.append(converted.extra.cast(extra[1]).alias(f"_e{j}"))
+    return cols
+
+
 def parse_messages(messages: DataFrame, routes: RouteSet, keep: list[str] | None = None) -> DataFrame:
     """Decode and parse each delivery once, and extract the fields its routes read.
 
@@ -279,7 +301,7 @@ def parse_messages(messages: DataFrame, routes: RouteSet, keep: list[str] | None
     typed = materialize(typed, [F.col(c) for c in typed.columns])
     variants, staged = _slot_columns(routes)
     extracted = typed.select("*", *variants)
-    return extracted.select("*", *staged)
+    return extracted.select("*", *staged).select("*", *_conversion_columns(routes))
 
 
 def spread(messages: DataFrame) -> DataFrame:
@@ -373,25 +395,41 @@ class FieldCheck:
         return F.when(self.present, self.converted.extra).cast(dtype)
 
 
-def field_checks(route: Route, slots: dict[tuple[bool, str], int]) -> list[FieldCheck]:
+@dataclass(frozen=True)
+class SlotLayout:
+    """Column numbering of a route set: field slots (``_f/_g/_s``) and conversions (``_c/_e``)."""
+
+    fields: dict
+    conversions: dict
+
+
+def slot_layout(routes: RouteSet) -> SlotLayout:
+    return SlotLayout(field_slots(routes), conversion_slots(routes))
+
+
+def field_checks(route: Route, layout: SlotLayout) -> list[FieldCheck]:
+    """Checks of the route's fields, reading the per-delivery conversion columns."""
     checks = []
     for f in route.fields:
-        i = slots[(route.fold_case, route.lookup_key(f))]
+        i = layout.fields[(route.fold_case, route.lookup_key(f))]
+        j = layout.conversions[(i, f.kind)]
         fv = C.FieldValue(F.col(f"_f{i}"), F.col(f"_g{i}"), F.col(f"_s{i}"))
-        checks.append(FieldCheck(f, fv, C.convert(f.kind, fv)))
+        value = F.col(f"_c{j}")
+        extra = F.col(f"_e{j}") if C.extra_column(f.kind) else None
+        checks.append(FieldCheck(f, fv, C.Converted(value, value.isNotNull(), extra)))
     return checks
 
 
-def route_reason(route: Route, slots: dict[tuple[bool, str], int]) -> Column:
+def route_reason(route: Route, layout: SlotLayout) -> Column:
     """Reject reason of a delivery the route takes (null when accepted)."""
     doc_ok = F.col("folded").isNotNull() if route.fold_case else F.lit(True)
-    reasons = [c.reason() for c in field_checks(route, slots)]
+    reasons = [c.reason() for c in field_checks(route, layout)]
     return F.when(~doc_ok, F.lit(MALFORMED)).otherwise(F.coalesce(*reasons) if reasons else F.lit(None))
 
 
-def route_named_values(route: Route, slots: dict[tuple[bool, str], int]) -> list[tuple[str, Column]]:
+def route_named_values(route: Route, layout: SlotLayout) -> list[tuple[str, Column]]:
     """(column name, expression) of the route's output in table order: fields, extras, c_date."""
-    checks = field_checks(route, slots)
+    checks = field_checks(route, layout)
     cols = [(c.field.name, c.value()) for c in checks]
     for c in checks:
         extra = c.extra_value()
@@ -402,9 +440,9 @@ def route_named_values(route: Route, slots: dict[tuple[bool, str], int]) -> list
     return cols
 
 
-def route_values(route: Route, slots: dict[tuple[bool, str], int]) -> list[Column]:
+def route_values(route: Route, layout: SlotLayout) -> list[Column]:
     """Output columns of the route in table order (fields, extra columns, c_date)."""
-    return [col.alias(name) for name, col in route_named_values(route, slots)]
+    return [col.alias(name) for name, col in route_named_values(route, layout)]
 
 
 def topic_gate(routes: RouteSet) -> Column:
@@ -427,10 +465,10 @@ def judge(parsed: DataFrame, routes: RouteSet) -> DataFrame:
     accepted, the reason otherwise). The verdicts sit behind a generator, so filters on the outcome
     read them instead of re-running the field checks, and the generated code stays small.
     """
-    slots = field_slots(routes)
+    layout = slot_layout(routes)
     verdicts = []
     for i, r in enumerate(routes.routes):
-        verdict = F.when(selects(r), F.coalesce(route_reason(r, slots), F.lit("")))
+        verdict = F.when(selects(r), F.coalesce(route_reason(r, layout), F.lit("")))
         verdicts.append(verdict.alias(f"_verdict_{i}"))
     projected = parsed.select(*[F.col(c) for c in parsed.columns], topic_gate(routes).alias("_gate"), *verdicts)
     staged = materialize(projected, [F.col(c) for c in projected.columns])
@@ -494,14 +532,14 @@ class Routed:
         return cond
 
     def field_checks(self, route_name: str) -> list["FieldCheck"]:
-        return field_checks(self.routes.by_name(route_name), field_slots(self.routes))
+        return field_checks(self.routes.by_name(route_name), slot_layout(self.routes))
 
     def value_of(self, route_name: str, column: str) -> Column:
-        return dict(route_named_values(self.routes.by_name(route_name), field_slots(self.routes)))[column]
+        return dict(route_named_values(self.routes.by_name(route_name), slot_layout(self.routes)))[column]
 
     def values(self, route_name: str) -> list[Column]:
         """The route's output columns (fields, extra columns, c_date) as expressions."""
-        return route_values(self.routes.by_name(route_name), field_slots(self.routes))
+        return route_values(self.routes.by_name(route_name), slot_layout(self.routes))
 
     def c_date(self) -> Column:
         """``c_date`` of the accepting route (null for rejected and unrouted deliveries)."""

@@ -354,14 +354,14 @@ def spec_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             T.StructField("value", T.StringType()),
         ]
     )
-    from logflow.operators.routing import field_slots, route_named_values
+    from logflow.operators.routing import route_named_values, slot_layout
 
-    slots = field_slots(routes)
+    layout = slot_layout(routes)
     arrays = []
     for r in routes:
         cells = [
             F.struct(F.lit(r.name).alias("route_name"), F.lit(name).alias("column"), col.cast("string").alias("value"))
-            for name, col in route_named_values(r, slots)
+            for name, col in route_named_values(r, layout)
         ]
         arrays.append(F.when(routed.accepts(r.name), F.array(*cells)).otherwise(F.array().cast(T.ArrayType(element))))
     return routed.df.select("topic", "partition", "offset", F.inline(F.concat(*arrays))).select(
