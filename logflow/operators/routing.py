@@ -511,6 +511,9 @@ class Routed:
     def where(self, condition: Column) -> "Routed":
         return Routed(self.df.where(condition), self.routes)
 
+    def with_column(self, name: str, col: Column) -> "Routed":
+        return Routed(self.df.withColumn(name, col), self.routes)
+
     def verdict(self, route_name: str) -> Column:
         """Null when the route does not take the delivery, empty text when it accepts, else the reason."""
         return F.col(f"_verdict_{self.routes.routes.index(self.routes.by_name(route_name))}")

@@ -157,6 +157,7 @@ def backfill(
     start=None,
     end=None,
     rebalance: bool = True,
+    ledger_extra: list[str] | None = None,
 ) -> dict:
     """Route archived deliveries with broker time in [start, end) into the route tables.
 
@@ -167,9 +168,15 @@ def backfill(
         messages = messages.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
     if end is not None:
         messages = messages.where(F.col("timestamp") < F.lit(end).cast("timestamp"))
-    routed = route_messages(messages, routes).fan_out().persist(StorageLevel.MEMORY_AND_DISK)
+    judged = route_messages(messages, routes)
+    extra = list(ledger_extra or [])
+    if "c_time" in extra:
+        judged = judged.with_column("c_time", judged.accepted_text(lambda r: r.time_output()))
+    if "c_date" in extra:
+        judged = judged.with_column("c_date", judged.c_date())
+    routed = judged.fan_out(extra=extra).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return write_routed(routed, layout, rebalance=rebalance, shared_writer=True)
+        return write_routed(routed, layout, rebalance=rebalance, shared_writer=True, ledger_extra=extra)
     finally:
         routed.unpersist()
 

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.operators import analytics as A
-from logflow.operators.routing import REJECTED, UNROUTED
-from logflow.plans.common import route_rows_at, routed_at
+from logflow.plans.stored import stored_rows
 
 # Route table column that identifies the user, per route table.
 USER_COLUMNS = {"request_logs": "user_id"}
@@ -22,92 +21,91 @@ NO_USER_ROUTES = ("service_calls",)
 
 def question_stay_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time students spend on each question of each paper."""
-    return A.question_stay_time_stats(route_rows_at(spark, data_dir, "answer_stay_times"))
+    return A.question_stay_time_stats(stored_rows(spark, data_dir, "answer_stay_times"))
 
 
 def paper_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score summary per paper from marking records."""
-    return A.paper_score_summary(route_rows_at(spark, data_dir, "paper_marks"))
+    return A.paper_score_summary(stored_rows(spark, data_dir, "paper_marks"))
 
 
 def answer_choice_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How answers to each question are distributed over answer options."""
-    return A.answer_choice_distribution(route_rows_at(spark, data_dir, "answer_choices"))
+    return A.answer_choice_distribution(stored_rows(spark, data_dir, "answer_choices"))
 
 
 def video_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Furthest video position each user reached on each object, with activity counts."""
-    return A.video_progress(route_rows_at(spark, data_dir, "student_actions"))
+    return A.video_progress(stored_rows(spark, data_dir, "student_actions"))
 
 
 def resource_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage count, users and total usage time per resource object."""
-    return A.resource_usage_totals(route_rows_at(spark, data_dir, "resource_usage"))
+    return A.resource_usage_totals(stored_rows(spark, data_dir, "resource_usage"))
 
 
 def search_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily saved-search activity per search type."""
-    return A.search_activity_daily(route_rows_at(spark, data_dir, "search_saves"))
+    return A.search_activity_daily(stored_rows(spark, data_dir, "search_saves"))
 
 
 def learning_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and actions per guided-learning node and step, to see where learners drop off."""
-    return A.learning_step_funnel(route_rows_at(spark, data_dir, "guided_learning_actions"))
+    return A.learning_step_funnel(stored_rows(spark, data_dir, "guided_learning_actions"))
 
 
 def request_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily request latency per project: count, exact median, 95th percentile and maximum."""
-    return A.request_latency_percentiles(route_rows_at(spark, data_dir, "request_logs"))
+    return A.request_latency_percentiles(stored_rows(spark, data_dir, "request_logs"))
 
 
 def approx_cost_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily median and 95th percentile of request cost per project."""
-    return A.approx_cost_time_quantiles(route_rows_at(spark, data_dir, "request_logs"))
+    return A.approx_cost_time_quantiles(stored_rows(spark, data_dir, "request_logs"))
 
 
 def slow_requests(spark: SparkSession, data_dir: str, threshold: int = 10_000) -> DataFrame:
     """Requests whose cost_time reaches the threshold, for latency triage."""
-    return A.slow_requests(route_rows_at(spark, data_dir, "request_logs"), threshold)
+    return A.slow_requests(stored_rows(spark, data_dir, "request_logs"), threshold)
 
 
 def school_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily request volume, users and total cost per school."""
-    return A.school_request_volume(route_rows_at(spark, data_dir, "request_logs"))
+    return A.school_request_volume(stored_rows(spark, data_dir, "request_logs"))
 
 
 def service_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily call counts per service class and method, with the mean size of returned values."""
-    return A.service_method_counts(route_rows_at(spark, data_dir, "service_calls"))
+    return A.service_method_counts(stored_rows(spark, data_dir, "service_calls"))
 
 
 def approx_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most requested URLs of each day: those holding at least one percent of the day's requests."""
-    return A.heavy_hitter_urls(route_rows_at(spark, data_dir, "request_logs"))
+    return A.heavy_hitter_urls(stored_rows(spark, data_dir, "request_logs"))
 
 
 def cost_time_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal request cost per project, URL and hour of day, and each request's anomaly score."""
-    return A.cost_anomaly_scores(route_rows_at(spark, data_dir, "request_logs"))
-
-
-def _user_of(routed, route_name: str) -> Column:
-    col = USER_COLUMNS.get(route_name, DEFAULT_USER_COLUMN)
-    value = routed.value_of(route_name, col).cast("string")
-    return F.when(value != "", value)
+    return A.cost_anomaly_scores(stored_rows(spark, data_dir, "request_logs"))
 
 
 def route_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(route_name, c_date, user) of every accepted row of the routes that carry a user."""
-    routed = routed_at(spark, data_dir)
-    user = F.lit(None).cast("string")
-    for r in reversed(routed.routes.routes):
+    """(route_name, c_date, user) of every stored row of the route tables that carry a user."""
+    from logflow.plans.common import routes_at
+
+    routes = routes_at(spark, data_dir)
+    parts = []
+    for r in routes:
         if r.name in NO_USER_ROUTES:
             continue
-        user = F.when(F.col("outcome") == r.name, _user_of(routed, r.name)).otherwise(user)
-    accepted = routed.df.where(~F.col("outcome").isin(REJECTED, UNROUTED, *NO_USER_ROUTES))
-    return accepted.select(F.col("outcome").alias("route_name"), routed.c_date().alias("c_date"), user.alias("user")).where(
-        F.col("user").isNotNull()
-    )
+        col = USER_COLUMNS.get(r.name, DEFAULT_USER_COLUMN)
+        rows = stored_rows(spark, data_dir, r.name, routes)
+        user = F.col(col).cast("string")
+        parts.append(rows.select(F.lit(r.name).alias("route_name"), "c_date", F.when(user != "", user).alias("user")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("user").isNotNull())
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

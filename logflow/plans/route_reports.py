@@ -20,13 +20,14 @@ from logflow.functions.payload import (
 )
 from logflow.operators.routing import REJECTED, TYPE_KEY, UNROUTED, materialize
 from logflow.plans.common import batch_start, exact_time, messages_at, prepare, routed_at, routes_at, utc_day
+from logflow.plans.stored import stored_ledger
 
 
 def message_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and UTC broker day: deliveries accepted, rejected and left unrouted."""
-    routed = routed_at(spark, data_dir)
+    ledger = stored_ledger(spark, data_dir)
     o = F.col("outcome")
-    return routed.df.groupBy("topic", utc_day(F.col("timestamp")).alias("day")).agg(
+    return ledger.groupBy("topic", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(~o.isin(REJECTED, UNROUTED)).alias("accepted"),
         F.count_if(o == REJECTED).alias("rejected"),
@@ -36,9 +37,9 @@ def message_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejects per topic and first failing reason, with first and last broker time."""
-    routed = routed_at(spark, data_dir)
+    ledger = stored_ledger(spark, data_dir)
     return (
-        routed.df.where(F.col("outcome") == REJECTED)
+        ledger.where(F.col("outcome") == REJECTED)
         .groupBy("topic", "reject_reason")
         .agg(F.count(F.lit(1)).alias("deliveries"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
     )
@@ -46,9 +47,9 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_route_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each route table gains per c_date, and how many arrived on a different (later) broker day."""
-    routed = routed_at(spark, data_dir)
-    accepted = routed.df.where(~F.col("outcome").isin(REJECTED, UNROUTED)).select(
-        F.col("outcome").alias("route_name"), routed.c_date().alias("c_date"), utc_day(F.col("timestamp")).alias("_day")
+    ledger = stored_ledger(spark, data_dir)
+    accepted = ledger.where(~F.col("outcome").isin(REJECTED, UNROUTED)).select(
+        F.col("outcome").alias("route_name"), "c_date", utc_day(F.col("timestamp")).alias("_day")
     )
     return accepted.groupBy("route_name", "c_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("c_date") != F.col("_day")).alias("late_rows")
@@ -57,10 +58,9 @@ def daily_route_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Accepted records that reached the broker more than ``threshold_seconds`` after their c_time."""
-    routed = routed_at(spark, data_dir)
-    c_time = routed.accepted_text(lambda r: r.time_output())
-    accepted = routed.df.where(~F.col("outcome").isin(REJECTED, UNROUTED)).select(
-        F.col("outcome").alias("route_name"), "topic", "partition", "offset", c_time.alias("c_time"), "timestamp"
+    ledger = stored_ledger(spark, data_dir)
+    accepted = ledger.where(~F.col("outcome").isin(REJECTED, UNROUTED)).select(
+        F.col("outcome").alias("route_name"), "topic", "partition", "offset", "c_time", "timestamp"
     )
     event = exact_time(F.col("c_time"))
     delay_micros = F.unix_micros(F.col("timestamp")) - F.unix_micros(event)
@@ -74,8 +74,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str, threshold_seconds: i
 
 def batch_route_counts(spark: SparkSession, data_dir: str, cycle_seconds: int = 60) -> DataFrame:
     """Per micro-batch (broker time cut every ``cycle_seconds``) and topic: deliveries per outcome."""
-    routed = routed_at(spark, data_dir)
-    return routed.df.groupBy(batch_start(F.col("timestamp"), cycle_seconds).alias("batch_start"), "topic", "outcome").agg(
+    ledger = stored_ledger(spark, data_dir)
+    return ledger.groupBy(batch_start(F.col("timestamp"), cycle_seconds).alias("batch_start"), "topic", "outcome").agg(
         F.count(F.lit(1)).alias("deliveries")
     )
 

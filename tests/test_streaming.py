@@ -95,3 +95,24 @@ def test_streaming_dedup_equals_batch_dedup(spark, small_dir):
     got = _bag(streams.streaming_dedup_watermark(spark, small_dir))
     want = _bag(dedup_messages(spark, small_dir).select("topic", "partition", "offset", "key", "value", "timestamp"))
     assert got == want
+
+
+def test_custom_transform_route(spark, small_dir):
+    from logflow.session import new_run_dir
+    from logflow.sinks.tables import TableLayout
+    from logflow.sources.archive import stream_messages
+    from logflow.streaming.ingest import IngestOptions, TransformRoute, run_ingest
+
+    routes = routes_from_spec(read_route_fields(spark, small_dir))
+    layout = TableLayout(new_run_dir(spark, "test-custom"))
+    probe = TransformRoute(
+        "debug_lengths",
+        "debug_tap_a",
+        lambda df: df.select("partition", "offset", F.length("value").alias("bytes")),
+    )
+    status = run_ingest(
+        spark, lambda: stream_messages(spark, small_dir), routes, layout, ["debug_tap_a"], IngestOptions(custom_routes=[probe])
+    )
+    assert status["debug_tap_a"].state == "completed"
+    stored = spark.read.orc(layout.table("debug_lengths"))
+    assert stored.count() == read_messages(spark, small_dir).where("topic = 'debug_tap_a'").count()
