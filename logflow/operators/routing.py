@@ -187,17 +187,41 @@ def routes_from_spec(spec: DataFrame) -> RouteSet:
     return routes_from_rows(rows)
 
 
+# ---------------------------------------------------------------------------------------------
+# Expression cache
+#
+# Building the column expressions of a route set takes thousands of calls into the JVM. The
+# expressions only name columns, so one build serves every DataFrame judged under the same routes
+# in the same Spark application.
+
+_EXPRESSIONS: dict = {}
+
+
+def cached_expressions(kind: str, routes: "RouteSet", build, *extra):
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (kind, id(sc), tuple(routes.routes), extra)
+    if key not in _EXPRESSIONS:
+        if len(_EXPRESSIONS) > 256:
+            _EXPRESSIONS.clear()
+        _EXPRESSIONS[key] = build()
+    return _EXPRESSIONS[key]
+
+
 # ---------------------------------------------------------------------------------------------
 # Parsing
 
 
-def materialize(df: DataFrame, columns: list[Column]) -> DataFrame:
-    """Project ``columns`` behind a generator, so that later filters on them are not pushed below.
+def materialize(df: DataFrame, columns: list | None = None) -> DataFrame:
+    """Project ``columns`` (default all) behind a generator, so later filters are not pushed below.
 
     Catalyst would otherwise substitute an expensive expression (a JSON parse) into every filter
     that references it, evaluating it twice per row. A one-element ``inline`` keeps one evaluation.
     """
-    return df.select(F.inline(F.array(F.struct(*columns))))
+    if columns is not None:
+        df = df.select(*columns)
+    return df.selectExpr("inline(array(struct(*)))")
 
 
 def field_slots(routes: RouteSet) -> dict[tuple[bool, str], int]:
@@ -285,23 +309,20 @@ def parse_messages(messages: DataFrame, routes: RouteSet, keep: list[str] | None
         parse_document(F.col("value_text")).alias("doc"),
         folded.alias("folded"),
     )
-    parsed = materialize(with_docs, [F.col(c) for c in with_docs.columns])
+    parsed = materialize(with_docs)
     type_variant = field_variant(F.col("doc"), TYPE_KEY)
     typed = materialize(
         parsed,
-        [F.col(c) for c in parsed.columns]
-        + [
-            is_single_object(F.col("value_text"), F.col("doc")).alias("is_object"),
-            type_variant.alias("type_variant"),
-        ],
+        ["*", is_single_object(F.col("value_text"), F.col("doc")).alias("is_object"), type_variant.alias("type_variant")],
     )
     typed = typed.withColumn("type_tag", F.schema_of_variant(F.col("type_variant"))).withColumn(
         "type_text", F.when(F.col("type_tag") == "STRING", F.try_variant_get(F.col("type_variant"), "$", "string"))
     )
-    typed = materialize(typed, [F.col(c) for c in typed.columns])
-    variants, staged = _slot_columns(routes)
+    typed = materialize(typed)
+    variants, staged = cached_expressions("slots", routes, lambda: _slot_columns(routes))
+    conversions = cached_expressions("conversions", routes, lambda: _conversion_columns(routes))
     extracted = typed.select("*", *variants)
-    return extracted.select("*", *staged).select("*", *_conversion_columns(routes))
+    return extracted.select("*", *staged).select("*", *conversions)
 
 
 def spread(messages: DataFrame) -> DataFrame:
@@ -465,13 +486,16 @@ def judge(parsed: DataFrame, routes: RouteSet) -> DataFrame:
     accepted, the reason otherwise). The verdicts sit behind a generator, so filters on the outcome
     read them instead of re-running the field checks, and the generated code stays small.
     """
-    layout = slot_layout(routes)
-    verdicts = []
-    for i, r in enumerate(routes.routes):
-        verdict = F.when(selects(r), F.coalesce(route_reason(r, layout), F.lit("")))
-        verdicts.append(verdict.alias(f"_verdict_{i}"))
-    projected = parsed.select(*[F.col(c) for c in parsed.columns], topic_gate(routes).alias("_gate"), *verdicts)
-    staged = materialize(projected, [F.col(c) for c in projected.columns])
+    def build_verdicts():
+        layout = slot_layout(routes)
+        out = []
+        for i, r in enumerate(routes.routes):
+            verdict = F.when(selects(r), F.coalesce(route_reason(r, layout), F.lit("")))
+            out.append(verdict.alias(f"_verdict_{i}"))
+        return [topic_gate(routes).alias("_gate")] + out
+
+    verdicts = cached_expressions("verdicts", routes, build_verdicts)
+    staged = materialize(parsed, ["*", *verdicts])
     names = [f"_verdict_{i}" for i in range(len(routes))]
     accepted = F.lit(None).cast("string")
     first_reason = F.lit(None).cast("string")
@@ -488,13 +512,7 @@ def judge(parsed: DataFrame, routes: RouteSet) -> DataFrame:
         .otherwise(F.lit(UNROUTED))
     )
     reason = F.when(outcome == REJECTED, F.coalesce(gate, first_reason))
-    return staged.select(
-        *[F.col(c) for c in parsed.columns],
-        *[F.col(n) for n in names],
-        gate,
-        outcome.alias("outcome"),
-        reason.alias("reject_reason"),
-    )
+    return staged.select("*", outcome.alias("outcome"), reason.alias("reject_reason"))
 
 
 @dataclass
@@ -542,7 +560,9 @@ class Routed:
 
     def values(self, route_name: str) -> list[Column]:
         """The route's output columns (fields, extra columns, c_date) as expressions."""
-        return route_values(self.routes.by_name(route_name), slot_layout(self.routes))
+        return cached_expressions(
+            "values", self.routes, lambda: route_values(self.routes.by_name(route_name), slot_layout(self.routes)), route_name
+        )
 
     def c_date(self) -> Column:
         """``c_date`` of the accepting route (null for rejected and unrouted deliveries)."""
@@ -588,9 +608,15 @@ class Routed:
             F.col("outcome"),
             F.col("reject_reason"),
         ]
-        for i, r in enumerate(self.routes.routes):
-            cols.append(F.when(self.accepts(r.name), F.struct(*self.values(r.name))).alias(f"_row_{i}"))
-        return FanOut(self.df.select(*cols), self.routes, lead)
+        rows = cached_expressions(
+            "fan_out_rows",
+            self.routes,
+            lambda: [
+                F.when(self.accepts(r.name), F.struct(*self.values(r.name))).alias(f"_row_{i}")
+                for i, r in enumerate(self.routes.routes)
+            ],
+        )
+        return FanOut(self.df.select(*cols, *rows), self.routes, lead)
 
     def persist(self, storage_level=None) -> "Routed":
         from pyspark import StorageLevel
@@ -668,6 +694,17 @@ class FanOut:
     def where(self, condition: Column) -> "FanOut":
         return FanOut(self.df.where(condition), self.routes, self.lead)
 
+    def checkpoint(self) -> "FanOut":
+        """Write the frame to the cluster's checkpoint folder and continue from it.
+
+        The writes that follow then plan against a short lineage (planning a cached frame means
+        comparing its whole plan each time), and a lost executor costs a re-read, not a re-parse.
+        """
+        from logflow.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(self.df.sparkSession)
+        return FanOut(self.df.checkpoint(eager=True), self.routes, self.lead)
+
     def persist(self, storage_level=None) -> "FanOut":
         from pyspark import StorageLevel
 
