@@ -80,12 +80,6 @@ def batch_route_counts(spark: SparkSession, data_dir: str, cycle_seconds: int =
     )
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rows per route (helper view of the routing)."""
-    routed = routed_at(spark, data_dir)
-    return routed.df.groupBy("outcome").count()
-
-
 # ---------------------------------------------------------------------------------------------
 # Payload shapes
 
