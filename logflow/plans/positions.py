@@ -268,3 +268,9 @@ SELECT to_timestamp((epoch_us("timestamp") // 60000000) * 60) AS batch_start, to
        min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(*) AS deliveries
 FROM topic_messages GROUP BY 1, 2, 3
 """
+
+# With the default unbounded window every archived partition advances to its last offset plus one.
+ADVANCE_COMMITTED_OFFSETS_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS next_offset, true AS changed
+FROM topic_messages GROUP BY topic, "partition"
+"""
