@@ -60,3 +60,17 @@ def test_query_matches_sql(spark, data_root, which, name):
     got = collections.Counter(tuple(_norm(x) for x in row) for row in fn(spark, data_dir).collect())
     want = collections.Counter(_duck(data_dir, sql))
     assert got == want
+
+
+def test_sessions_stitch_across_small_buckets(spark, data_root):
+    """Sessions found in 10-minute buckets and stitched equal sessions found in one ordered scan."""
+    from pyspark.sql import functions as F
+
+    from logflow.operators.archive_ops import one_per_position, sessions
+    from logflow.sources.archive import read_messages
+
+    data_dir = f"{data_root}/sf0.001"
+    msgs = read_messages(spark, data_dir).where(F.col("topic").isin("learning_events", "online_requests") & F.col("key").isNotNull())
+    events = one_per_position(msgs).select(F.make_valid_utf8(F.col("key").cast("string")).alias("user_key"), "timestamp")
+    got = collections.Counter(tuple(_norm(x) for x in r) for r in sessions(events, "user_key", "timestamp", 1800, bucket_seconds=600).collect())
+    assert got == collections.Counter(_duck(data_dir, archive.USER_ACTIVITY_SESSIONS_SQL))
