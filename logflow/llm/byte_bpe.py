@@ -1,134 +1,79 @@
-"""Byte-level BPE encoding and decoding with DataFrame functions only.
+"""Byte-level BPE encoding and decoding.
 
-Each distinct word starts as an array of its bytes, and a fold joins the neighbours of lowest rank until
-no neighbours have a rank. The ranks are a literal map of the plan, cut into small hash buckets because
-Spark searches a map entry by entry. Frequent words are encoded once and become a second literal map, so
-texts pass through without a shuffle; other words are folded where they stand.
-
-Bytes are held as strings of the characters U+0000 to U+00FF, which can be keys of a map.
+Texts are split into words, and each distinct word that a task meets is encoded once: its bytes are
+merged by the ranks of the vocabulary, and the ids are remembered for the word's next occurrence.
+Decoding concatenates the binary pieces of the ids. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm.common import SPLIT_PATTERN, parse_ranks, read_bytes
-
-LATIN = "iso-8859-1"
-# Characters around each piece while pieces are joined; neither stands for a byte.
-OPEN, SHUT, NEXT = "Ā", "ā", "Ă"
-NO_RANK = 2**31 - 1
-
-
-class LiteralMap:
-    """A large map from text to text, held as a literal of the plan.
-
-    The literal is an array of strings, one for each checksum of a key modulo its length; a string
-    lists its few entries as OPEN key SHUT value. Short strings load much faster in each task than
-    map objects do.
-    """
-
-    def __init__(self, entries: dict[str, object]):
-        self.count = max(1, len(entries))
-        table = [OPEN] * self.count
-        for key, value in entries.items():
-            table[zlib.crc32(key.encode()) % self.count] += f"{key}{SHUT}{value}{OPEN}"
-        self.table = F.split(F.lit(NEXT.join(table)), NEXT)
-
-    def get(self, table: Column, key: Column) -> Column:
-        """The value of a key, or an empty text. ``table`` is the literal, bound by the caller."""
-        bucket = F.get(table, F.pmod(F.crc32(F.encode(key, "utf-8")), F.lit(self.count)).cast("int"))
-        entry = F.call_function("substring_index", bucket, F.concat(F.lit(OPEN), key, F.lit(SHUT)), F.lit(-1))
-        return F.substring_index(entry, OPEN, 1)
-
+from logflow.llm.common import SPLIT_PATTERN, parse_ranks, read_bytes, schema_with, slices, texts_of, with_columns
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
 
+class WordIds(dict):
+    """Ids of each word as packed 32-bit integers; a missing word is encoded and remembered."""
 
-def merge_bytes(as_bytes: Column, rank: Callable[[Column], Column]) -> Column:
-    """The pieces of a word: a fold that joins the leftmost neighbours of lowest rank, and all like them."""
+    def __init__(self, ranks: dict[bytes, int], pattern: str, limit: int = 1_000_000):
+        import tiktoken
 
-    def joined(pieces: Column, at: Column) -> Column:
-        a, b = F.get(pieces, at - 1), F.get(pieces, at)
-        marked = F.concat(F.lit(OPEN), F.array_join(pieces, SHUT + OPEN), F.lit(SHUT))
-        pair, one = F.concat(F.lit(OPEN), a, F.lit(SHUT + OPEN), b, F.lit(SHUT)), F.concat(F.lit(OPEN), a, b, F.lit(SHUT))
-        return F.split(F.btrim(F.replace(marked, pair, one), F.lit(OPEN + SHUT)), SHUT + OPEN)
+        super().__init__()
+        self.merge = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.limit = limit
 
-    def step(state: Column, _: Column) -> Column:
-        pieces = state["pieces"]
-        ranks = F.zip_with(pieces, F.slice(pieces, F.lit(2), F.size(pieces)), lambda a, b: F.coalesce(rank(F.concat(a, b)), F.lit(NO_RANK)))
-        following = _let(
-            ranks,
-            lambda all_: _let(
-                F.array_min(all_),
-                lambda least: F.when(least < NO_RANK, joined(pieces, F.array_position(all_, least).cast("int"))),
-            ),
-        )
-        return F.when(state["done"], state).otherwise(
-            _let(following, lambda x: F.struct(F.coalesce(x, pieces).alias("pieces"), x.isNull().alias("done")))
-        )
-
-    start = F.struct(F.split(as_bytes, "").alias("pieces"), F.lit(False).alias("done"))
-    folded = F.aggregate(F.sequence(F.lit(2), F.length(as_bytes)), start, step, lambda state: state["pieces"])
-    return F.when((F.length(as_bytes) < 2) | rank(as_bytes).isNotNull(), F.array(as_bytes)).otherwise(folded)
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.merge(word), np.int32).tobytes()
+        if len(word) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class ByteBpe:
-    """Encoder and decoder of one rank file.
-
-    ``frequent`` bounds how many of the corpus's words are kept encoded in the plan; it changes the
-    speed, never an id.
-    """
+    """Encoder and decoder of one rank file."""
 
-    def __init__(self, spark: SparkSession, ranks_path: str, frequent: int = 200_000, pattern: str = SPLIT_PATTERN):
-        self.frequent, self.pattern = frequent, pattern
-        self.ranks = {token.decode(LATIN): rank for token, rank in parse_ranks(read_bytes(spark, ranks_path)).items()}
-        self.rank_map = LiteralMap(self.ranks)
+    def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
+        self.pattern = pattern
+        self.ranks = spark.sparkContext.broadcast(parse_ranks(read_bytes(spark, ranks_path)))
 
-    def words(self, text: Column) -> Column:
-        """A text's pre-tokens; none for null."""
-        return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.pattern), F.lit(0))
-
-    def _fold(self, word: Column, table: Column) -> Column:
-        """Ids of one pre-token, joined by spaces."""
+    def encode(self, docs: DataFrame, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+        """``docs`` with the token ids of each whole text (array of int) as the column ``ids_col``.
 
-        def rank(piece: Column) -> Column:
-            return self.rank_map.get(table, piece).try_cast("int")
+        Each match of the split pattern is encoded on its own, without special tokens. A null or empty
+        text has no ids. A column that has the new name already is replaced. Repeated rows give repeated
+        results.
+        """
+        ranks, pattern = self.ranks, self.pattern
 
-        return F.array_join(F.transform(merge_bytes(F.decode(F.encode(word, "utf-8"), LATIN), rank), lambda x: self.rank_map.get(table, x)), " ")
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, ids = regex.compile(pattern).findall, WordIds(ranks.value, pattern)
+            for batch in slices(batches, text_col):
+                packed = [b"".join(map(ids.__getitem__, words(text))) for text in texts_of(batch.column(text_col))]
+                ends = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
+                column = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+                yield with_columns(batch, **{ids_col: column})
 
-    def frequent_words(self, docs: DataFrame, text_col: str) -> dict[str, str]:
-        """Ids of the most frequent distinct words of all texts, of at most 32 characters each."""
-        words = docs.select(F.explode(self.words(F.col(text_col))).alias("word")).filter(F.char_length("word") <= 32)
-        top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(self.frequent).select("word")
-        ids = _let(self.rank_map.table, lambda table: self._fold(F.col("word"), table))
-        encoded = top.repartition(16, "word").select("word", ids.alias("ids")).toArrow()
-        return dict(zip(encoded.column("word").to_pylist(), encoded.column("ids").to_pylist(), strict=True))
+        return docs.mapInArrow(run, schema_with(docs, f"`{ids_col}` array<int>"))
 
-    def encode(self, docs: DataFrame, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-        """``docs`` with the token ids of each whole text (array of int) as a new column.
+    def decode(self, encoded: DataFrame, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
+        """``encoded`` with the bytes that its ids stand for (binary) as the column ``bytes_col``.
 
-        Texts are split by the pattern and each match is encoded on its own, without special tokens.
-        A null or empty text has no ids. Repeated rows give repeated results.
+        Null ids give null; an id outside the vocabulary is an error.
         """
-        known = LiteralMap(self.frequent_words(docs, text_col))
-
-        def ids_of(words: Column, ranks: Column, ids: Column) -> Column:
-            return F.transform(words, lambda w: F.coalesce(F.nullif(known.get(ids, w), F.lit("")), self._fold(w, ranks)))
+        ranks = self.ranks
 
-        joined = _let(self.rank_map.table, lambda ranks: _let(known.table, lambda ids: F.array_join(ids_of(self.words(F.col(text_col)), ranks, ids), " ")))
-        return docs.withColumn(ids_col, F.array_remove(F.split(joined, " "), "").cast("array<int>"))
+        def join(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            pieces = {rank: token for token, rank in ranks.value.items()}
+            for column in columns:
+                yield column.map(lambda ids: None if ids is None else b"".join(map(pieces.__getitem__, ids.tolist())))
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that ids stand for: their binary pieces, concatenated. Unknown ids give nothing."""
-        by_id = [""] * (max(self.ranks.values(), default=-1) + 1)
-        for token, rank in self.ranks.items():
-            by_id[rank] = token
-        pieces = F.split(F.lit(NEXT.join(by_id)), NEXT)
-        return F.encode(F.array_join(F.transform(ids, lambda id_: F.get(pieces, id_)), ""), LATIN)
+        return encoded.withColumn(bytes_col, F.pandas_udf(join, "binary")(F.col(ids_col)))

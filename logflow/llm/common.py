@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from logflow.session import new_run_dir
 
@@ -61,6 +62,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, budget: int = 8_000_0
             yield batch.slice(start, end - start)
 
 
+def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """A batch with columns added at its end; columns that have their names already are replaced."""
+    names = [name for name in batch.schema.names if name not in columns]
+    return pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), *columns.values()], [*names, *columns])
+
+
+def schema_with(df: DataFrame, columns: str) -> T.StructType:
+    """The schema of ``df`` after ``with_columns``."""
+    added = T.StructType.fromDDL(columns)
+    return T.StructType([field for field in df.schema.fields if field.name not in added.names] + added.fields)
+
+
 class WordHashes(dict):
     """64-bit hash of each word, remembered until the table holds ``limit`` words."""
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logflow.llm.common import slices, texts_of
+from logflow.llm.common import schema_with, slices, texts_of, with_columns
 
 # First code points of ranges that hold one script each; 0 marks ranges of no special script.
 SCRIPT_STARTS = np.array([0x0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x780, 0x900, 0xE00, 0xE80, 0x10A0, 0x1100, 0x1200, 0x1E00, 0x1F00, 0x2000, 0x3040, 0x3100, 0x3400, 0xA000, 0xAC00, 0xD7B0])
@@ -43,9 +44,9 @@ def script_of(word: str) -> int:
 
 
 def ngram_buckets(word: str, buckets: int) -> list[int]:
-    """Buckets of a lower-cased word's n-grams of one to four characters, its ends marked."""
+    """Buckets of a lower-cased word's n-grams of one to three characters, its ends marked."""
     padded = f"<{word[:64]}>"
-    return [xxhash.xxh32_intdigest(padded[at : at + n]) % buckets for n in (1, 2, 3, 4) for at in range(len(padded) - n + 1)]
+    return [xxhash.xxh32_intdigest(padded[at : at + n]) % buckets for n in (1, 2, 3) for at in range(len(padded) - n + 1)]
 
 
 def _count_ngrams(buckets: int):
@@ -56,9 +57,11 @@ def _count_ngrams(buckets: int):
                 words.setdefault(lang, Counter()).update(_WORDS.findall(text.lower()))
         for lang, counts in words.items():
             sums, scripts = np.zeros(buckets), np.zeros(len(SCRIPTS))
-            for word, n in counts.items():
-                scripts[script_of(word)] += n
-                np.add.at(sums, ngram_buckets(word, buckets), n)
+            for some in batched(counts.items(), 10_000):
+                grams = [ngram_buckets(word, buckets) for word, _ in some]
+                weights = np.repeat([n for _, n in some], [len(x) for x in grams])
+                sums += np.bincount(np.fromiter(chain.from_iterable(grams), np.int64), weights, buckets)
+                scripts += np.bincount([script_of(word) for word, _ in some], [n for _, n in some], len(SCRIPTS))
             found = np.flatnonzero(sums)
             keys = np.concatenate([found, -1 - np.flatnonzero(scripts)])
             yield pa.RecordBatch.from_arrays(
@@ -153,21 +156,21 @@ def spans_of(text: str, model: Model, penalty: float = 12.0) -> list[tuple[int,
     return out
 
 
-def identify(docs: DataFrame, model: Model, penalty: float = 12.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, lang_pred, score, n_spans): the language with most letters in each whole text.
+def identify(docs: DataFrame, model: Model, penalty: float = 12.0, text_col: str = "text") -> DataFrame:
+    """``docs`` with lang_pred, score and n_spans: the language with most letters in each whole text.
 
     score is that language's share of the letters. A null text, or one without a letter, gives ``und``
     with score 0 and no spans; so does any text if the model knows no language. Ties go to the language
-    first in name order. Repeated rows give repeated results.
+    first in name order. Columns that have the new names already are replaced. Repeated rows give
+    repeated results.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         scores, width = WordScores(model), len(model.languages)
-        for batch in slices(batches, "text", 4_000_000):
-            words = [_WORDS.findall(text.lower()) if width else [] for text in texts_of(batch.column("text"))]
+        for batch in slices(batches, text_col, 4_000_000):
+            words = [_WORDS.findall(text.lower()) if width else [] for text in texts_of(batch.column(text_col))]
             found = [np.array([scores[w] for w in x], np.float32).reshape(len(x), width) for x in words]
             langs, shares, spans = [], [], []
             for own, path in zip(words, best_paths(found, penalty), strict=True):
@@ -175,10 +178,6 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0, id_col: str =
                 langs.append(model.languages[int(letters.argmax())] if own else UNKNOWN)
                 shares.append(float(letters.max() / letters.sum()) if own else 0.0)
                 spans.append(int(np.count_nonzero(np.diff(path))) + 1 if own else 0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(langs, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, pa.int64())],
-                ["id", "lang_pred", "score", "n_spans"],
-            )
+            yield with_columns(batch, lang_pred=pa.array(langs, pa.string()), score=pa.array(shares, pa.float64()), n_spans=pa.array(spans, pa.int64()))
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {id_type}, lang_pred string, score double, n_spans long").withColumnRenamed("id", id_col)
+    return docs.mapInArrow(run, schema_with(docs, "lang_pred string, score double, n_spans long"))

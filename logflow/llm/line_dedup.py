@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.llm.common import slices, stored, texts_of
+from logflow.llm.common import schema_with, slices, stored, texts_of, with_columns
 
 WHITE = " \t\n\x0b\x0c\r"
 _LAST = 2**63 - 1
@@ -61,40 +61,43 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from last
 
 
-def _keep_bitmap(sizes: int, dropped: np.ndarray) -> bytes:
-    keep = np.ones(sizes, bool)
+def _keep_bitmap(dropped: np.ndarray) -> bytes:
+    """One bit for each line up to the last dropped one, filled up with set bits to whole bytes."""
+    keep = np.ones(int(dropped.max()) // 8 * 8 + 8, bool)
     keep[dropped] = False
     return zlib.compress(np.packbits(keep).tobytes(), 1)
 
 
 def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        maps = [_keep_bitmap(max(rows) + 1, np.array(rows)) for rows in batch.column("dropped").to_pylist()]
+        maps = [_keep_bitmap(np.array(rows)) for rows in batch.column("dropped").to_pylist()]
         yield batch.select(["doc", "text_hash"]).append_column("keep", pa.array(maps, pa.binary()))
 
 
-def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        texts, counts, drops = [], [], []
-        for text, bitmap in zip(texts_of(batch.column("text")), batch.column("keep").to_pylist(), strict=True):
-            lines = text.split("\n")
-            gone = ()
-            if bitmap is not None:
-                flags = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8))[: len(lines)]
-                gone = set(np.flatnonzero(flags == 0).tolist())
-            texts.append("\n".join([line for at, line in enumerate(lines) if at not in gone]) if gone else text)
-            counts.append(len(lines))
-            drops.append(len(gone))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc"), batch.column("text_hash"), pa.array(texts), pa.array(counts, pa.int64()), pa.array(drops, pa.int64())],
-            ["doc", "text_hash", "kept_text", "n_lines", "n_dropped"],
-        )
+def _apply(text_col: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            texts, counts, drops = [], [], []
+            for text, bitmap in zip(texts_of(batch.column(text_col)), batch.column("keep").to_pylist(), strict=True):
+                lines = text.split("\n")
+                gone = set()
+                if bitmap is not None:
+                    flags = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8))[: len(lines)]
+                    gone = set(np.flatnonzero(flags == 0).tolist())
+                texts.append("\n".join([line for at, line in enumerate(lines) if at not in gone]) if gone else text)
+                counts.append(len(lines))
+                drops.append(len(gone))
+            yield with_columns(
+                batch.drop_columns(["keep"]), kept_text=pa.array(texts, pa.string()), n_lines=pa.array(counts, pa.int64()), n_dropped=pa.array(drops, pa.int64())
+            )
+
+    return run
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc, text_hash, keep): the lines to keep of each document that loses any, as a zlib-packed bitmap.
 
-    Lines past the bitmap's last set or cleared bit are kept.
+    Lines past the end of the bitmap are kept.
     """
     rows = docs.select(*_keys(id_col, text_col), F.posexplode(F.split(text_col, "\n")).alias("position", "line"))
     keyed = rows.withColumn("line", line_key(F.col("line"))).filter(F.char_length("line") >= min_chars)
@@ -120,15 +123,16 @@ def _keys(id_col: str, text_col: str) -> list[Column]:
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, kept_text, n_lines, n_dropped): each text without the lines that a smaller id already holds.
+    """``docs`` with kept_text, n_lines and n_dropped: each text without the lines that a smaller id holds.
 
     Lines are separated by \\n and compared without white space at their ends and without ASCII case.
     Lines of fewer than ``min_chars`` code points stay. A line that repeats inside its first document
     stays there each time. A null or empty text is one empty line. Rows that repeat an id count as one
-    document; rows without an id come after all others and count as one document.
+    document; rows without an id come after all others and count as one document. Columns that have
+    the new names already are replaced.
     """
-    texts = docs.select(*_keys(id_col, text_col), F.col(text_col).alias("text"))
-    joined = texts.join(keep_bitmaps(docs, min_chars, id_col, text_col), ["doc", "text_hash"], "left")
-    schema = "doc long, text_hash long, kept_text string, n_lines long, n_dropped long"
-    out = joined.select("doc", "text_hash", "text", "keep").mapInArrow(_apply, schema)
-    return out.select(F.when(F.col("doc") != _LAST, F.col("doc")).alias(id_col), "kept_text", "n_lines", "n_dropped")
+    maps = keep_bitmaps(docs, min_chars, id_col, text_col)
+    own = docs.drop("keep", "kept_text", "n_lines", "n_dropped")
+    doc, text_hash = _keys(id_col, text_col)
+    joined = own.join(maps, (doc == maps["doc"]) & (text_hash == maps["text_hash"]), "left").select(*(own[c] for c in own.columns), maps["keep"])
+    return joined.mapInArrow(_apply(text_col), schema_with(own, "kept_text string, n_lines long, n_dropped long"))

@@ -35,9 +35,9 @@ class Forest:
 
     shingle: int = 5
     threshold: int = 80
-    trees: int = 10
-    depth: int = 12
-    shallow: int = 3
+    trees: int = 16
+    depth: int = 8
+    shallow: int = 2
     region: int = 256
     slack: int = 12
 
@@ -64,15 +64,17 @@ def _sign(forest: Forest):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, factors = WordHashes(), _factors(forest.values)
         for batch in slices(batches, "text"):
-            counts, digests, signatures = [], [], []
+            counts, digests, orders, sketches = [], [], [], []
             for text in texts_of(batch.column("text")):
                 found = shingle_set(text, forest.shingle, hashes)
                 counts.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                signatures.append(signature(found, factors).astype(">u2").tobytes() if len(found) else None)
+                least = signature(found, factors)
+                orders.append(least[: forest.trees * forest.depth].astype(">u2").tobytes() if len(found) else None)
+                sketches.append(least.astype(np.uint8).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
-                ["id", "n_shingles", "digest", "signature"],
+                [batch.column("id"), pa.array(counts, pa.int64()), *(pa.array(x, pa.binary()) for x in (digests, orders, sketches))],
+                ["id", "n_shingles", "digest", "orders", "sketch"],
             )
 
     return run
@@ -161,7 +163,7 @@ def _neighbours(forest: Forest):
                 np.asarray(batch.column("id")),
                 np.asarray(batch.column("n_shingles")),
                 np.column_stack([tree, keys]),
-                np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(batch.num_rows, -1),
+                np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(batch.num_rows, -1),
             ]
             rows = [np.concatenate(x) for x in zip(held, rows, strict=True)] if held else rows
             prefix = rows[2][:, : forest.shallow + 1]
@@ -206,20 +208,20 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), id_col: str = "d
     Repeated rows give repeated results. A row without an id is linked with nothing and kept.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = texts.mapInArrow(_sign(forest), "id long, n_shingles long, digest binary, signature binary")
+    signed = texts.mapInArrow(_sign(forest), "id long, n_shingles long, digest binary, orders binary, sketch binary")
     signed = stored(signed, "signatures")
     # Texts with equal sets are one class, represented by its smallest id.
     usable = signed.filter("id is not null and digest is not null")
     classes = usable.groupBy("digest").agg(F.min("id").alias("id"))
-    heads = classes.join(usable.select("id", "digest", "n_shingles", "signature"), ["digest", "id"]).dropDuplicates(["id", "digest"])
+    heads = classes.join(usable.select("id", "digest", "n_shingles", "orders", "sketch"), ["digest", "id"]).dropDuplicates(["id", "digest"])
 
-    width, half = 2 * forest.depth, forest.trees * forest.depth * 2
+    width, half = 2 * forest.depth, forest.trees * forest.depth
     trees = [
         F.struct(
             F.lit(t).alias("tree"),
-            F.substring("signature", 1 + t * width, width).alias("key"),
+            F.substring("orders", 1 + t * width, width).alias("key"),
             # The two halves take turns, so that an unlucky estimate in one tree differs in the next.
-            F.substring("signature", 1 + (t % 2) * half, half).alias("sketch"),
+            F.substring("sketch", 1 + (t % 2) * half, half).alias("sketch"),
         )
         for t in range(forest.trees)
     ]
