@@ -21,11 +21,12 @@ def parse_document(text: Column) -> Column:
     """Parse text as exactly one JSON value, wrapped in a one-element array variant.
 
     Spark's JSON parser stops after the first complete value, so ``{"a":1} x`` would otherwise pass.
-    Wrapping the text in ``[...]`` makes trailing content a syntax error. Duplicate keys (at any
-    depth) make the parse fail too. The result is null when the text is not valid JSON. Read the
-    value with paths that start at ``$[0]``.
+    Wrapping the text in ``[...]`` makes most trailing content a syntax error, and a hash of the text
+    as the last element shows that the parser reached the end (``{"a":1}] x`` would close the array
+    early). Duplicate keys (at any depth) make the parse fail too. The result is null when the text is
+    not valid JSON. Read the value with paths that start at ``$[0]``.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def is_single_object(text: Column, document: Column) -> Column:
@@ -33,7 +34,8 @@ def is_single_object(text: Column, document: Column) -> Column:
     return (
         document.isNotNull()
         & text.rlike(r"^[ \t\r\n]*\{")
-        & F.try_variant_get(document, "$[1]", "variant").isNull()
+        & F.coalesce(F.try_variant_get(document, "$[1]", "long") == F.xxhash64(text), F.lit(False))
+        & F.try_variant_get(document, "$[2]", "variant").isNull()
     )
 
 

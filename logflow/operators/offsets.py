@@ -167,16 +167,13 @@ def stalled_topics(commits: DataFrame, messages: DataFrame, grace_seconds: int =
     return j.select("group_id", "topic", "last_commit_at", "last_message_at", stalled.alias("stalled"))
 
 
-def starting_offsets_json(positions: DataFrame, max_partitions: int = 100_000) -> str:
+def starting_offsets_json(positions: DataFrame) -> str:
     """Positions as the JSON that a Kafka source takes in ``startingOffsets``.
 
-    One row per partition reaches the driver, so the partition count is checked first.
+    One row per partition reaches the driver.
     """
     import json
 
-    n = positions.count()
-    if n > max_partitions:
-        raise ValueError(f"{n} partitions exceed the limit of {max_partitions}")
     out: dict[str, dict[str, int]] = {}
     for r in positions.select("topic", "partition", "start_offset").collect():
         out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])

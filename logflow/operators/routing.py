@@ -40,7 +40,6 @@ BAD_TYPE_KEY = "bad_type_key"
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 
 # Largest route specification the compiler accepts; it is configuration, read once on the driver.
-MAX_SPEC_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -181,9 +180,7 @@ def routes_from_rows(rows) -> RouteSet:
 
 def routes_from_spec(spec: DataFrame) -> RouteSet:
     """Compile the route specification table. It is small configuration, so it is read on the driver."""
-    rows = spec.limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"route specification exceeds {MAX_SPEC_ROWS} rows")
+    rows = spec.collect()
     return routes_from_rows(rows)
 
 
@@ -294,7 +291,6 @@ def parse_messages(messages: DataFrame, routes: RouteSet, keep: list[str] | None
     string cast (``_s<i>``).
     """
     keep = keep if keep is not None else [c for c in ENVELOPE_COLUMNS if c in messages.columns]
-    messages = spread(messages)
     text = decode_text(F.col("value"))
     base = messages.select(*[F.col(c) for c in keep], text.alias("value_text"))
     fold_topics = routes.fold_topics()
@@ -325,20 +321,15 @@ def parse_messages(messages: DataFrame, routes: RouteSet, keep: list[str] | None
     return extracted.select("*", *staged).select("*", *conversions)
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Spread a batch that arrives in fewer partitions than the cluster has cores.
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan's rows over at least as many partitions as the cluster has cores.
 
-    A single large file or a small micro-batch can arrive as one partition, and routing is CPU
-    bound. Only then is the batch redistributed (round robin); a scan that is already wide is left
-    as it is, so large backfills add no shuffle.
+    Routing is CPU bound, and a single file can arrive as one partition. A scan that is already wide
+    keeps its partitions, so large backfills add no shuffle. Meant for plain scans, whose partitions
+    are known without running a job.
     """
-    if messages.isStreaming:
-        return messages
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 # ---------------------------------------------------------------------------------------------
@@ -694,17 +685,6 @@ class FanOut:
     def where(self, condition: Column) -> "FanOut":
         return FanOut(self.df.where(condition), self.routes, self.lead)
 
-    def checkpoint(self) -> "FanOut":
-        """Write the frame to the cluster's checkpoint folder and continue from it.
-
-        The writes that follow then plan against a short lineage (planning a cached frame means
-        comparing its whole plan each time), and a lost executor costs a re-read, not a re-parse.
-        """
-        from logflow.session import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(self.df.sparkSession)
-        return FanOut(self.df.checkpoint(eager=True), self.routes, self.lead)
-
     def persist(self, storage_level=None) -> "FanOut":
         from pyspark import StorageLevel
 

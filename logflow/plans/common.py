@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.operators.routing import RouteSet, Routed, route_messages, route_one, routes_from_spec
+from logflow.operators.routing import RouteSet, Routed, route_messages, route_one, routes_from_spec, spread
 from logflow.session import RECOMMENDED_CONF
 from logflow.sources.archive import read_messages, read_route_fields
 
@@ -24,11 +24,16 @@ def messages_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, data_dir)
 
 
+def deliveries_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as input of routing: spread over all cores."""
+    return spread(read_messages(spark, data_dir))
+
+
 def routed_at(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> Routed:
     """All deliveries (of ``topics``, default all) judged by all routes of the specification."""
     prepare(spark)
     routes = routes_at(spark, data_dir).restrict(topics)
-    msgs = messages_at(spark, data_dir)
+    msgs = deliveries_at(spark, data_dir)
     if topics is not None:
         msgs = msgs.where(F.col("topic").isin(topics))
     return route_messages(msgs, routes)
@@ -38,7 +43,7 @@ def route_rows_at(spark: SparkSession, data_dir: str, route_name: str) -> DataFr
     """Rows a route table receives from the whole archive (repeated deliveries kept)."""
     prepare(spark)
     routes = routes_at(spark, data_dir)
-    return route_one(messages_at(spark, data_dir), routes, route_name).rows(route_name)
+    return route_one(deliveries_at(spark, data_dir), routes, route_name).rows(route_name)
 
 
 def utc_day(ts: Column) -> Column:

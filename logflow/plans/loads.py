@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logflow.operators.routing import REJECTED, route_messages, route_one
-from logflow.plans.common import messages_at, prepare, routes_at, utc_day
+from logflow.plans.common import deliveries_at, prepare, routes_at, utc_day
 from logflow.session import new_run_dir
-from logflow.sinks.route_writer import outcome_counts, write_routed
+from logflow.sinks.route_writer import batch_counts, write_routed
 from logflow.sinks.tables import (
     TableLayout,
     align_to,
@@ -69,13 +69,13 @@ def load_table(spark: SparkSession, data_dir: str, route_name: str, out_root: st
     routes = routes_at(spark, data_dir)
     route = routes.by_name(route_name)
     layout = TableLayout(out_root or new_run_dir(spark, route_name))
-    routed = route_one(messages_at(spark, data_dir), routes, route_name)
+    routed = route_one(deliveries_at(spark, data_dir), routes, route_name)
     taken = routed.where(routed.takes(route_name)).fan_out().persist()
     try:
-        counts = outcome_counts(taken)
-        if sum(n for (_, o), n in counts.items() if o == route_name) > 0:
+        counts = batch_counts(taken)
+        if counts.accepted[route_name]:
             append(taken.rows(route_name), layout.table(route.table_name), ["c_date"], rebalance=True)
-        if sum(n for (_, o), n in counts.items() if o == REJECTED) > 0:
+        if counts.reject_topics:
             append(taken.rejects().drop("topic"), layout.rejects_of(route.topic))
     finally:
         taken.unpersist()
@@ -189,7 +189,7 @@ def backfill_from_archive(spark: SparkSession, data_dir: str, start=None, end=No
     prepare(spark)
     routes = routes_at(spark, data_dir)
     layout = TableLayout(new_run_dir(spark, "backfill"))
-    backfill(spark, messages_at(spark, data_dir), routes, layout, start, end)
+    backfill(spark, deliveries_at(spark, data_dir), routes, layout, start, end)
     return read_ledger(spark, layout)
 
 
@@ -198,11 +198,7 @@ def reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     routes = routes_at(spark, data_dir)
     layout = TableLayout(new_run_dir(spark, "rejects"))
-    routed = route_messages(messages_at(spark, data_dir), routes).fan_out().persist()
-    try:
-        append(routed.rejects(), layout.rejects, ["topic"])
-    finally:
-        routed.unpersist()
+    append(route_messages(deliveries_at(spark, data_dir), routes).rejects(), layout.rejects, ["topic"])
     return read_rejects(spark, layout)
 
 
@@ -211,11 +207,10 @@ def table_creation_check(spark: SparkSession, data_dir: str, start=None, end=Non
     prepare(spark)
     routes = routes_at(spark, data_dir)
     layout = TableLayout(new_run_dir(spark, "creation-check"))
-    counts = backfill(spark, messages_at(spark, data_dir), routes, layout, start, end, rebalance=False)
+    counts = backfill(spark, deliveries_at(spark, data_dir), routes, layout, start, end, rebalance=False)
     rows = []
     for r in routes:
-        n = sum(v for (_, o), v in counts.items() if o == r.name)
-        rows.append((r.name, n, path_exists(spark, layout.table(r.table_name))))
+        rows.append((r.name, counts.accepted[r.name], path_exists(spark, layout.table(r.table_name))))
     schema = "route_name STRING, rows BIGINT, created BOOLEAN"
     return spark.createDataFrame(rows, schema)
 
@@ -234,7 +229,7 @@ def reload_day_partition(spark: SparkSession, data_dir: str, day: str | None = N
     """
     prepare(spark)
     routes = routes_at(spark, data_dir)
-    msgs = messages_at(spark, data_dir)
+    msgs = deliveries_at(spark, data_dir)
     layout = TableLayout(new_run_dir(spark, "reload"))
     backfill(spark, msgs, routes, layout)
     day = day or default_reload_day(msgs)
@@ -260,9 +255,9 @@ def reload_partition(spark: SparkSession, messages: DataFrame, routes, layout: T
     routed = route_messages(one_per_position(messages), routes)
     staged = routed.where(routed.c_date() == day).fan_out().persist()
     try:
-        counts = outcome_counts(staged)
+        counts = batch_counts(staged)
         for r in routes:
-            if sum(n for (_, o), n in counts.items() if o == r.name) == 0:
+            if not counts.accepted[r.name]:
                 continue
             overwrite_partitions(staged.rows(r.name).hint("rebalance", "c_date"), layout.table(r.table_name), ["c_date"])
     finally:
@@ -307,7 +302,7 @@ def mask_sensitive_request_logs(spark: SparkSession, data_dir: str) -> DataFrame
 def raw_archive_tap(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
     """Every raw delivery of the subscribed topics as decoded text, partitioned by topic."""
     prepare(spark)
-    msgs = messages_at(spark, data_dir)
+    msgs = deliveries_at(spark, data_dir)
     if topics is not None:
         msgs = msgs.where(F.col("topic").isin(topics))
     raw = msgs.select(
@@ -332,7 +327,7 @@ def serialize_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted row of every route as one JSON object text (null columns omitted)."""
     prepare(spark)
     routes = routes_at(spark, data_dir)
-    routed = route_messages(messages_at(spark, data_dir), routes)
+    routed = route_messages(deliveries_at(spark, data_dir), routes)
     element = T.StructType([T.StructField("route_name", T.StringType()), T.StructField("record", T.StringType())])
     arrays = [
         F.when(
@@ -353,7 +348,7 @@ def spec_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prepare(spark)
     routes = routes_at(spark, data_dir)
-    routed = route_messages(messages_at(spark, data_dir), routes)
+    routed = route_messages(deliveries_at(spark, data_dir), routes)
     element = T.StructType(
         [
             T.StructField("route_name", T.StringType()),

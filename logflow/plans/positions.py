@@ -107,7 +107,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, group_id: str = DEFAUL
     routed = route_messages(pending, routes).fan_out().persist()
     try:
         counts = write_routed(routed, layout, shared_writer=True)
-        ok_topics = sorted({t for (t, _) in counts})
+        ok_topics = counts.topics
         new_positions = O.advance_positions(
             starts.select("topic", "partition", F.col("start_offset").alias("committed_offset")), routed.df, ok_topics
         )
@@ -159,7 +159,7 @@ def incremental_catchup(
         for k in range(1, last_round + 1):
             batch = routed.where(F.col("round") == k)
             counts = write_routed(batch, layout, ledger_extra=["round"], shared_writer=True)
-            ok_topics = sorted({t for (t, _) in counts})
+            ok_topics = counts.topics
             advanced = O.advance_positions(positions, batch.df, ok_topics)
             append(advanced.withColumn("round", F.lit(k)).withColumn("group_id", F.lit(group_id)), layout.positions)
             positions = spark.read.orc(layout.positions).where(F.col("round") == k).select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logflow.operators.routing import RouteSet
-from logflow.plans.common import messages_at, prepare, routes_at
+from logflow.plans.common import deliveries_at, prepare, routes_at
 from logflow.session import new_run_dir, work_root
 from logflow.sinks.tables import TableLayout, path_exists, read_table
 from logflow.sources.archive import table_path
@@ -37,6 +37,10 @@ FULL_LEDGER_SCHEMA = T.StructType(
 )
 
 
+# Part of the fingerprint of stored tables; to be raised whenever routing gives other rows than before.
+ROUTING_VERSION = "2"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,7 +49,7 @@ def _fs(spark: SparkSession, path: str):
 
 def archive_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """Hash of the archive and specification files: path, length and modification time of each."""
-    parts = []
+    parts = [ROUTING_VERSION]
     for name in ("topic_messages", "route_fields"):
         fs, root = _fs(spark, table_path(data_dir, name))
         it = fs.listFiles(root, True)
@@ -89,7 +93,7 @@ def stored_layout(spark: SparkSession, data_dir: str) -> TableLayout:
     if current and path_exists(spark, f"{current}/_ledger"):
         return TableLayout(current)
     layout = TableLayout(new_run_dir(spark, "tables"))
-    backfill(spark, messages_at(spark, data_dir), routes_at(spark, data_dir), layout, ledger_extra=LEDGER_DETAIL)
+    backfill(spark, deliveries_at(spark, data_dir), routes_at(spark, data_dir), layout, ledger_extra=LEDGER_DETAIL)
     # Written last: a load that failed part-way is never used.
     _write_pointer(spark, pointer, layout.root)
     return layout

@@ -9,17 +9,41 @@ splits large days and merges small ones), so each day gets a few well-sized file
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
-from logflow.operators.routing import REJECTED, UNROUTED, FanOut
+from logflow.operators.routing import REJECTED, FanOut
 from logflow.sinks.tables import BATCH_COLUMN, TableLayout, append, overwrite_partitions
 
 
-def outcome_counts(routed: FanOut) -> dict[tuple[str, str], int]:
-    """(topic, outcome) -> deliveries; at most (routes + 2) x topics rows reach the driver."""
-    rows = routed.df.groupBy("topic", "outcome").count().collect()
-    return {(r["topic"], r["outcome"]): r["count"] for r in rows}
+@dataclass(frozen=True)
+class BatchCounts:
+    """Deliveries of a batch per (topic, outcome), and the rows that each route accepts.
+
+    Routes may share deliveries, while an outcome names one of them, so the two are counted apart.
+    """
+
+    outcomes: dict[tuple[str, str], int]
+    accepted: dict[str, int]
+
+    @property
+    def topics(self) -> list[str]:
+        return sorted({topic for topic, _ in self.outcomes})
+
+    @property
+    def reject_topics(self) -> list[str]:
+        return sorted({topic for (topic, outcome), n in self.outcomes.items() if outcome == REJECTED and n})
+
+
+def batch_counts(routed: FanOut) -> BatchCounts:
+    """Counts of a batch by one aggregate; at most (routes + 2) x topics rows reach the driver."""
+    accepted = [F.count(f"_row_{i}").alias(f"n_{i}") for i in range(len(routed.routes.routes))]
+    rows = routed.df.groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("n"), *accepted).collect()
+    return BatchCounts(
+        {(r["topic"], r["outcome"]): r["n"] for r in rows},
+        {route.name: sum(r[f"n_{i}"] for r in rows) for i, route in enumerate(routed.routes.routes)},
+    )
 
 
 def write_routed(
@@ -32,7 +56,7 @@ def write_routed(
     ledger_extra: list[str] | None = None,
     shared_writer: bool = False,
     parallel_writes: int = 4,
-) -> dict[tuple[str, str], int]:
+) -> BatchCounts:
     """Append accepted rows, rejects and (optionally) the outcome ledger of one batch.
 
     Route tables are appended by up to ``parallel_writes`` concurrent jobs over the cached batch.
@@ -41,10 +65,10 @@ def write_routed(
     concurrent per-topic writers never share one.
 
     ``before_write(table)`` runs before each table append; user code may raise there to stop the
-    batch (the caller's progress then stays where it was). Returns the outcome counts.
+    batch (the caller's progress then stays where it was). Returns the counts.
     """
-    counts = outcome_counts(routed)
-    targets = [r for r in routed.routes if sum(n for (_, o), n in counts.items() if o == r.name) > 0]
+    counts = batch_counts(routed)
+    targets = [r for r in routed.routes if counts.accepted[r.name]]
 
     def write_route(route) -> None:
         append(routed.rows(route.name), layout.table(route.table_name), ["c_date"], rebalance=rebalance)
@@ -56,20 +80,20 @@ def write_routed(
     else:
         run_concurrently([lambda r=r: write_route(r) for r in targets], parallel_writes)
 
-    reject_topics = sorted({t for (t, o), n in counts.items() if o == REJECTED and n > 0})
+    reject_topics = counts.reject_topics
     if before_write and reject_topics:
         before_write("_rejects")
     if shared_writer:
         if reject_topics:
             append(routed.rejects(), layout.rejects, ["topic"])
-        if ledger and counts:
+        if ledger and counts.topics:
             append(routed.outcomes(ledger_extra), layout.ledger, ["topic"])
         return counts
     for topic in reject_topics:
         rows = routed.rejects().where(F.col("topic") == topic).drop("topic")
         append(rows, layout.rejects_of(topic))
     if ledger:
-        for topic in sorted({t for (t, _) in counts}):
+        for topic in counts.topics:
             rows = routed.outcomes(ledger_extra).where(F.col("topic") == topic).drop("topic")
             append(rows, layout.ledger_of(topic))
     return counts
@@ -95,29 +119,25 @@ def write_routed_once(
     *,
     ledger: bool = True,
     before_write: Callable[[str], None] | None = None,
-) -> dict[tuple[str, str], int]:
+) -> BatchCounts:
     """Replay-safe form of :func:`write_routed`: a batch owns ``batch_id=<id>`` partitions.
 
     Every output of the batch replaces exactly its own partitions (dynamic partition overwrite), so a
     batch replayed after a failure rewrites what its first attempt left instead of adding to it.
     """
-    counts = outcome_counts(routed)
+    counts = batch_counts(routed)
     for route in routed.routes:
-        if sum(n for (t, o), n in counts.items() if o == route.name) == 0:
+        if not counts.accepted[route.name]:
             continue
         if before_write:
             before_write(route.table_name)
         rows = routed.rows(route.name).withColumn(BATCH_COLUMN, F.lit(batch_id)).hint("rebalance", "c_date")
         overwrite_partitions(rows, layout.table(route.table_name), [BATCH_COLUMN, "c_date"])
-    for topic in sorted({t for (t, o), n in counts.items() if o == REJECTED and n > 0}):
+    for topic in counts.reject_topics:
         rows = routed.rejects().where(F.col("topic") == topic).drop("topic").withColumn(BATCH_COLUMN, F.lit(batch_id))
         overwrite_partitions(rows, layout.rejects_of(topic), [BATCH_COLUMN])
     if ledger:
-        for topic in sorted({t for (t, _) in counts}):
+        for topic in counts.topics:
             rows = routed.outcomes().where(F.col("topic") == topic).drop("topic").withColumn(BATCH_COLUMN, F.lit(batch_id))
             overwrite_partitions(rows, layout.ledger_of(topic), [BATCH_COLUMN])
     return counts
-
-
-def accepted_total(counts: dict[tuple[str, str], int]) -> int:
-    return sum(n for (_, o), n in counts.items() if o not in (REJECTED, UNROUTED))

@@ -131,3 +131,13 @@ def test_outcome_order_and_unrouted(spark):
     for i, want in enumerate(expected):
         assert got[("events", i)] == want, (i, payloads[i])
     assert got[("elsewhere", 0)] == ("unrouted", None)
+
+
+def test_text_after_the_object_is_malformed(spark):
+    from logflow.functions.payload import is_single_object, parse_document
+
+    good = ['{"a":1}', ' {"a":[1,{"b":"]"}]} ', "{}"]
+    bad = ['{"a":1}]', '{"a":1}] junk', '{"a":1},{"b":2}', '{"a":1},5', '{"a":1} x', "[1]", "5", "", '{"a":1', None]
+    rows = spark.createDataFrame([(text,) for text in good + bad], "text string")
+    found = rows.withColumn("doc", parse_document(F.col("text"))).select("text", is_single_object(F.col("text"), F.col("doc")).alias("one"))
+    assert {row.text for row in found.collect() if row.one} == set(good)

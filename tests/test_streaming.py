@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -58,6 +59,65 @@ def test_file_source_batches(spark, small_dir, split_archive):
         assert _bag(stored) == _bag(route_messages(read_messages(spark, small_dir), routes).rows(r.name)), r.name
 
 
+@pytest.fixture(scope="module")
+def newest_first(small_dir, tmp_path_factory):
+    """The archive in four files, newest deliveries first, so that each later batch is older."""
+    folder = tmp_path_factory.mktemp("reversed")
+    table = pq.read_table(f"{small_dir}/topic_messages.parquet").sort_by([("timestamp", "descending")])
+    (folder / "topic_messages.parquet").mkdir()
+    size = -(-table.num_rows // 4)
+    for i in range(4):
+        path = folder / "topic_messages.parquet" / f"part-{i}.parquet"
+        pq.write_table(table.slice(i * size, size), str(path))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    pq.write_table(pq.read_table(f"{small_dir}/route_fields.parquet"), str(folder / "route_fields.parquet"))
+    return str(folder)
+
+
+def test_no_position_is_lost_when_older_deliveries_come_later(spark, newest_first):
+    want = read_messages(spark, newest_first).select("topic", "partition", "offset").distinct()
+    for job in (streams.streaming_dedup_watermark, streams.replay_safe_ingest):
+        got = job(spark, newest_first, max_files_per_trigger=1).select("topic", "partition", "offset")
+        assert _bag(got) == _bag(want), job.__name__
+
+
+@pytest.mark.parametrize("replay_safe", [False, True])
+def test_routes_that_share_deliveries_each_fill_their_table(spark, small_dir, replay_safe):
+    from dataclasses import replace
+
+    from logflow.operators.routing import RouteSet
+    from logflow.session import new_run_dir
+    from logflow.sinks.tables import TableLayout
+    from logflow.sources.archive import stream_messages
+    from logflow.streaming.ingest import IngestOptions, run_ingest
+
+    own = routes_from_spec(read_route_fields(spark, small_dir)).by_name("service_calls")
+    routes = RouteSet([own, replace(own, name="service_calls_copy")])
+    layout = TableLayout(new_run_dir(spark, "shared"))
+    status = run_ingest(spark, lambda: stream_messages(spark, small_dir), routes, layout, [own.topic], IngestOptions(replay_safe=replay_safe))
+    assert status[own.topic].state == "completed"
+    rows = [spark.read.orc(layout.table(name)).count() for name in ("service_calls", "service_calls_copy")]
+    assert rows[0] == rows[1] > 0
+
+
+def test_a_topic_with_one_table_fails_once_and_recovers(spark, small_dir):
+    from logflow.session import new_run_dir
+    from logflow.sinks.tables import TableLayout
+    from logflow.sources.archive import stream_messages
+    from logflow.streaming.ingest import FailOnce, IngestOptions, run_ingest
+
+    routes = routes_from_spec(read_route_fields(spark, small_dir))
+    layout, options = TableLayout(new_run_dir(spark, "fails")), IngestOptions(replay_safe=True)
+    topics = ["online_requests", "service_call_logs"]
+    jobs = (spark, lambda: stream_messages(spark, small_dir), routes, layout, topics, options)
+    first = run_ingest(*jobs, before_write=FailOnce("online_requests"))
+    assert {topic: status.state for topic, status in first.items()} == {"online_requests": "failed", "service_call_logs": "completed"}
+    assert "injected write failure" in first["online_requests"].error
+    assert first["online_requests"].batches == 0
+    second = run_ingest(*jobs)
+    assert all(status.state == "completed" for status in second.values()) and second["online_requests"].batches == 1
+
+
 def test_isolated_failure_recovers_exactly_once(spark, small_dir):
     result = {(r["route"], r["c_date"]): r["rows"] for r in streams.ingest_isolated_topics(spark, small_dir).collect()}
     routes = routes_from_spec(read_route_fields(spark, small_dir))
