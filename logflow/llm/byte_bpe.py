@@ -22,7 +22,7 @@ from logflow.llm.common import SPLIT_PATTERN, parse_ranks, read_bytes, schema_wi
 class WordIds(dict):
     """Ids of each word as packed 32-bit integers; a missing word is encoded and remembered."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, limit: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, limit: int = 300_000):
         import tiktoken
 
         super().__init__()

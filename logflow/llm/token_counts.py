@@ -41,7 +41,7 @@ def _frequent_words(share: int):
 class PieceLengths(dict):
     """Token count of each pre-token; what is missing is encoded and remembered, up to ``limit`` entries."""
 
-    def __init__(self, known: dict[str, int], tokenizer, limit: int = 1_000_000):
+    def __init__(self, known: dict[str, int], tokenizer, limit: int = 300_000):
         super().__init__(known)
         self.known, self.tokenizer, self.limit = known, tokenizer, limit
 
