@@ -10,16 +10,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logflow.llm.common import schema_with, slices, texts_of, with_columns
+from logflow.llm.common import mix, schema_with, slices, texts_of, with_columns
 
 # First code points of ranges that hold one script each; 0 marks ranges of no special script.
 SCRIPT_STARTS = np.array([0x0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x780, 0x900, 0xE00, 0xE80, 0x10A0, 0x1100, 0x1200, 0x1E00, 0x1F00, 0x2000, 0x3040, 0x3100, 0x3400, 0xA000, 0xAC00, 0xD7B0])
@@ -43,10 +42,21 @@ def script_of(word: str) -> int:
     return int(_SCRIPT_OF[np.searchsorted(SCRIPT_STARTS, ord(word[0]), side="right") - 1])
 
 
-def ngram_buckets(word: str, buckets: int) -> list[int]:
-    """Buckets of a lower-cased word's n-grams of one to three characters, its ends marked."""
-    padded = f"<{word[:64]}>"
-    return [xxhash.xxh32_intdigest(padded[at : at + n]) % buckets for n in (1, 2, 3) for at in range(len(padded) - n + 1)]
+def ngram_buckets(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """(word, bucket) of each n-gram of one to three characters, with the ends of a word marked.
+
+    Of words over 64 characters the first 64 count: longer ones are no words of a language.
+    """
+    marked = [f"<{word[:64]}>" for word in words]
+    codes = np.frombuffer("".join(marked).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    owners = np.repeat(np.arange(len(words)), [len(word) for word in marked])
+    found, grams = [], np.zeros(len(codes), np.uint64)
+    for n in (1, 2, 3):
+        size = max(0, len(codes) - n + 1)
+        grams = mix(grams[:size] * np.uint64(1_000_003) + codes[n - 1 :] + np.uint64(n))
+        inside = owners[:size] == owners[n - 1 :]
+        found.append((owners[:size][inside], (grams[inside] % np.uint64(buckets)).astype(np.int64)))
+    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
 def _count_ngrams(buckets: int):
@@ -58,9 +68,8 @@ def _count_ngrams(buckets: int):
         for lang, counts in words.items():
             sums, scripts = np.zeros(buckets), np.zeros(len(SCRIPTS))
             for some in batched(counts.items(), 10_000):
-                grams = [ngram_buckets(word, buckets) for word, _ in some]
-                weights = np.repeat([n for _, n in some], [len(x) for x in grams])
-                sums += np.bincount(np.fromiter(chain.from_iterable(grams), np.int64), weights, buckets)
+                owners, grams = ngram_buckets([word for word, _ in some], buckets)
+                sums += np.bincount(grams, np.array([n for _, n in some])[owners], buckets)
                 scripts += np.bincount([script_of(word) for word, _ in some], [n for _, n in some], len(SCRIPTS))
             found = np.flatnonzero(sums)
             keys = np.concatenate([found, -1 - np.flatnonzero(scripts)])
@@ -97,19 +106,33 @@ def fit(labelled: DataFrame, rows: int = 20_000, buckets: int = 32_768, text_col
     return Model(languages, np.log(sums / sums.sum(axis=0)).astype(np.float32), allowed)
 
 
-class WordScores(dict):
-    """Log-probabilities of a word for each language, remembered up to ``limit`` words."""
+class WordScores:
+    """Log-probabilities of words for each language, remembered for about ``limit`` words."""
 
-    def __init__(self, model: Model, limit: int = 400_000):
-        super().__init__()
+    def __init__(self, model: Model, limit: int = 300_000):
         self.model, self.limit = model, limit
-
-    def __missing__(self, word: str) -> np.ndarray:
-        if len(self) >= self.limit:
-            self.clear()
-        score = self.model.scores[ngram_buckets(word, len(self.model.scores))].mean(axis=0) * min(len(word), 12)
-        score = self[word] = np.where(self.model.scripts[script_of(word)], score - score.max(), np.float32(-1e4))
-        return score
+        self.rows: dict[str, int] = {}
+        self.table = np.zeros((0, len(model.languages)), np.float32)
+
+    def _score(self, words: list[str]) -> np.ndarray:
+        owners, grams = ngram_buckets(words, len(self.model.scores))
+        counts = np.bincount(owners, minlength=len(words))
+        sums = [np.bincount(owners, column[grams], len(words)) for column in self.model.scores.T]
+        scores = np.column_stack(sums) / counts[:, None] * np.minimum([len(word) for word in words], 12)[:, None]
+        scores -= scores.max(axis=1, keepdims=True)
+        return np.where(self.model.scripts[[script_of(word) for word in words]], scores, -1e4).astype(np.float32)
+
+    def of(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """One row of scores for each word of each text."""
+        words = set().union(*texts)
+        new = words - self.rows.keys()
+        if len(self.rows) + len(new) > self.limit:
+            self.rows, self.table, new = {}, self.table[:0], words
+        if new:
+            some = list(new)
+            self.rows |= zip(some, range(len(self.rows), len(self.rows) + len(some)), strict=True)
+            self.table = np.concatenate([self.table, self._score(some)])
+        return [self.table[np.fromiter(map(self.rows.__getitem__, text), np.int64, len(text))] for text in texts]
 
 
 def best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
@@ -146,9 +169,9 @@ def best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
 
 def spans_of(text: str, model: Model, penalty: float = 12.0) -> list[tuple[int, int, str]]:
     """(start, end, language) of each stretch of one language in a text."""
-    lowered, scores, out = [m for m in _WORDS.finditer(text)], WordScores(model), []
-    path = best_paths([np.array([scores[m[0].lower()] for m in lowered]).reshape(-1, len(model.languages))], penalty)[0]
-    for match, lang in zip(lowered, path, strict=True):
+    words, out = list(_WORDS.finditer(text)), []
+    path = best_paths(WordScores(model).of([[match[0].lower() for match in words]]), penalty)[0]
+    for match, lang in zip(words, path, strict=True):
         if out and out[-1][2] == model.languages[lang]:
             out[-1] = (out[-1][0], match.end(), out[-1][2])
         else:
@@ -171,9 +194,8 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0, text_col: str
         scores, width = WordScores(model), len(model.languages)
         for batch in slices(batches, text_col, 4_000_000):
             words = [_WORDS.findall(text.lower()) if width else [] for text in texts_of(batch.column(text_col))]
-            found = [np.array([scores[w] for w in x], np.float32).reshape(len(x), width) for x in words]
             langs, shares, spans = [], [], []
-            for own, path in zip(words, best_paths(found, penalty), strict=True):
+            for own, path in zip(words, best_paths(scores.of(words), penalty), strict=True):
                 letters = np.bincount(path, [len(w) for w in own], width) if own else np.zeros(1)
                 langs.append(model.languages[int(letters.argmax())] if own else UNKNOWN)
                 shares.append(float(letters.max() / letters.sum()) if own else 0.0)
