@@ -22,12 +22,17 @@ from logflow.llm.common import WordHashes, shingle_stream, slices, split_words,
 _CHUNK = 1 << 15
 
 
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """Half of each hash: enough to find candidates, and twice as many fit a machine instruction."""
+    return (shingles >> np.uint64(32)).astype(np.uint32)
+
+
 class ItemIndex:
     """Minima of each item's shingles under many hash functions, by size class."""
 
     def __init__(self, items: list[tuple[int, str]], shingle: int, functions: int = 64):
         rng, hashes = np.random.default_rng(5), WordHashes()
-        self.factors = rng.integers(0, 2**63, functions, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.factors = rng.integers(0, 2**31, functions, np.uint32) * np.uint32(2) + np.uint32(1)
         self.items, self.shingle = [], shingle
         self.owners: dict[int, dict[tuple[int, int], list[int]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
@@ -35,16 +40,17 @@ class ItemIndex:
             if not len(found):
                 continue
             level = max(3, int(np.ceil(np.log2(len(found)))))
-            least = (found[None, :] * self.factors[:, None]).min(axis=1)
+            least = (_short(found)[None, :] * self.factors[:, None]).min(axis=1)
             for k, value in enumerate(least.tolist()):
                 self.owners[level][k, value].append(len(self.items))
             self.items.append((item_id, found))
         self.owners = {level: dict(own) for level, own in self.owners.items()}
         # One bit for the leading digits of every minimum rules out most windows at once.
-        self.shift = np.uint64(64 - max(16, int(np.ceil(np.log2(16 * functions * max(1, len(self.items)))))))
+        bits = min(30, max(16, int(np.ceil(np.log2(16 * functions * max(1, len(self.items)))))))
+        self.shift = np.uint32(32 - bits)
         self.maybe = {}
         for level, own in self.owners.items():
-            self.maybe[level] = np.zeros(1 << (64 - int(self.shift)), bool)
+            self.maybe[level] = np.zeros(1 << bits, bool)
             self.maybe[level][[value >> int(self.shift) for _, value in own]] = True
 
     def candidates(self, stream: np.ndarray) -> set[int]:
@@ -54,7 +60,7 @@ class ItemIndex:
         level, found = min(self.owners), set()
         parts = []
         for at in range(0, len(stream), _CHUNK):
-            part = stream[at : at + _CHUNK]
+            part = _short(stream[at : at + _CHUNK])
             starts = np.arange(0, len(part), 1 << level)
             parts.append(np.minimum.reduceat(part[None, :] * self.factors[:, None], starts, axis=1))
         blocks = np.concatenate(parts, axis=1)
