@@ -38,7 +38,7 @@ def test_backfill_creates_no_table_for_empty_route(spark, small_dir, tmp_path):
     # A window with only the first hours of the month: some routes get no row at all.
     msgs = read_messages(spark, small_dir).where(F.col("topic") == "service_call_logs")
     counts = loads.backfill(spark, msgs, routes, layout)
-    accepted = {o for (_, o), n in counts.items() if n > 0}
+    accepted = {name for name, n in counts.accepted.items() if n > 0}
     for r in routes:
         assert path_exists(spark, layout.table(r.table_name)) == (r.name in accepted), r.name
 
