@@ -108,10 +108,11 @@ def shingle_stream(words: list[bytes], size: int, hashes: WordHashes) -> np.ndar
     if len(words) < size:
         return np.zeros(0, np.uint64)
     ids, count = hashes.of(words), len(words) - size + 1
+    # Word hashes are random already, so a weighted sum tells runs apart; one scramble spreads it over all bits.
     out = np.full(count, size, np.uint64)
     for k in range(size):
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + ids[k : k + count])
-    return out
+        out += ids[k : k + count] * np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 2**64))
+    return mix(out)
 
 
 def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:

@@ -45,13 +45,14 @@ class ItemIndex:
                 self.owners[level][k, value].append(len(self.items))
             self.items.append((item_id, found))
         self.owners = {level: dict(own) for level, own in self.owners.items()}
-        # One bit for the leading digits of every minimum rules out most windows at once.
-        bits = min(30, max(16, int(np.ceil(np.log2(16 * functions * max(1, len(self.items)))))))
-        self.shift = np.uint32(32 - bits)
+        # One flag for the last digits of every minimum rules out most windows at once. The leading digits
+        # would not do, as all minima are small.
+        bits = min(30, max(16, int(np.ceil(np.log2(64 * functions * max(1, len(self.items)))))))
+        self.mask = np.uint32((1 << bits) - 1)
         self.maybe = {}
         for level, own in self.owners.items():
             self.maybe[level] = np.zeros(1 << bits, bool)
-            self.maybe[level][[value >> int(self.shift) for _, value in own]] = True
+            self.maybe[level][[value & int(self.mask) for _, value in own]] = True
 
     def candidates(self, stream: np.ndarray) -> set[int]:
         """Items that share a minimum with a window of their size class."""
@@ -67,7 +68,7 @@ class ItemIndex:
         while True:
             if level in self.owners:
                 windows = np.minimum(blocks[:, :-1], blocks[:, 1:]) if blocks.shape[1] > 1 else blocks
-                for k, at in zip(*np.nonzero(self.maybe[level][windows >> self.shift]), strict=True):
+                for k, at in zip(*np.nonzero(self.maybe[level][windows & self.mask]), strict=True):
                     found.update(self.owners[level].get((int(k), int(windows[k, at])), ()))
             if level >= max(self.owners):
                 return found
