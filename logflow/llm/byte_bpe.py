@@ -7,7 +7,10 @@ Decoding concatenates the binary pieces of the ids. Nothing is shuffled.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,18 +22,61 @@ from pyspark.sql import functions as F
 from logflow.llm.common import SPLIT_PATTERN, parse_ranks, read_bytes, schema_with, slices, texts_of, with_columns
 
 
+def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word: of all neighbouring pieces the pair of lowest rank is merged, the leftmost first, until none is left."""
+    if word in ranks:
+        return [ranks[word]]
+    if len(word) > 256:
+        return merge_long(word, ranks)
+    rank_of, none = ranks.get, len(ranks) + 256
+    cuts = list(range(len(word) + 1))
+    pairs = [rank_of(word[at : at + 2], none) for at in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) < none:
+        at = pairs.index(lowest)
+        del pairs[at], cuts[at + 1]
+        if at:
+            pairs[at - 1] = rank_of(word[cuts[at - 1] : cuts[at + 1]], none)
+        if at < len(pairs):
+            pairs[at] = rank_of(word[cuts[at] : cuts[at + 2]], none)
+    return [ranks[word[start:end]] for start, end in pairwise(cuts)]
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same ids with a queue of pairs, so a word of millions of bytes takes little more than linear time."""
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size - 1))  # of the piece that starts at each byte; a merged one ends at 0
+    pairs = [(ranks[word[at : at + 2]], at) for at in range(size - 1) if word[at : at + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        rank, at = heappop(pairs)
+        middle = ends[at]
+        # An entry is out of date if one of its pieces has been merged with another since.
+        if middle in (0, size) or ranks.get(word[at : ends[middle]]) != rank:
+            continue
+        end = ends[at] = ends[middle]
+        ends[middle] = 0
+        if end < size:
+            before[end] = at
+            if (joined := word[at : ends[end]]) in ranks:
+                heappush(pairs, (ranks[joined], at))
+        if at and (joined := word[before[at] : end]) in ranks:
+            heappush(pairs, (ranks[joined], before[at]))
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[word[at : ends[at]]])
+        at = ends[at]
+    return ids
+
+
 class WordIds(dict):
     """Ids of each word as packed 32-bit integers; a missing word is encoded and remembered."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, limit: int = 300_000):
-        import tiktoken
-
+    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000):
         super().__init__()
-        self.merge = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.limit = limit
+        self.ranks, self.limit = ranks, limit
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.merge(word), np.int32).tobytes()
+        ids = array("i", merge_bytes(word.encode(), self.ranks)).tobytes()
         if len(word) <= 64:
             if len(self) >= self.limit:
                 self.clear()
@@ -55,7 +101,7 @@ class ByteBpe:
         ranks, pattern = self.ranks, self.pattern
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, ids = regex.compile(pattern).findall, WordIds(ranks.value, pattern)
+            words, ids = regex.compile(pattern).findall, WordIds(ranks.value)
             for batch in slices(batches, text_col):
                 packed = [b"".join(map(ids.__getitem__, words(text))) for text in texts_of(batch.column(text_col))]
                 ends = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)

@@ -66,8 +66,7 @@ def write_training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = new_run_dir(spark, "training-order")
     order = training_order.write_shards(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), path)
     written = training_order.read_shards(spark, path)
-    digests = written.select("slot", "shard", F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"))
-    return order.join(digests, "slot")
+    return order.join(written.select("slot", "shard", F.sha2("tokens", 256).alias("tokens_sha256")), "slot")
 
 
 def count_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from logflow.llm.byte_bpe import WordIds
 from logflow.llm.common import SPLIT_PATTERN, mix, parse_ranks, read_bytes, slices, texts_of
 
+# Up to this many file names, about 10 MB, go to every executor; more are joined by a shuffle.
+_BROADCAST_FILES = 100_000
+
 
 def permute(numbers: np.ndarray, count: int, key: int, rounds: int = 4) -> np.ndarray:
     """A keyed permutation of 0 .. count-1, applied to ``numbers``."""
@@ -45,7 +48,7 @@ def pack_sequences(docs: DataFrame, ranks_path: str, length: int, id_col: str =
     ranks = docs.sparkSession.sparkContext.broadcast(parse_ranks(read_bytes(docs.sparkSession, ranks_path)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ids, end = regex.compile(SPLIT_PATTERN).findall, WordIds(ranks.value, SPLIT_PATTERN), max(ranks.value.values()) + 1
+        words, ids, end = regex.compile(SPLIT_PATTERN).findall, WordIds(ranks.value), max(ranks.value.values()) + 1
         if end >= 2**16:
             raise ValueError("the vocabulary does not fit 16-bit ids")
         held, owners, starts = np.zeros(0, np.uint16), [], []  # tokens not yet written, their documents and where each starts
@@ -105,6 +108,8 @@ def write_shards(
     total = sum(row["count"] for row in files)
     firsts = [(row.file, first) for row, first in zip(files, accumulate((row["count"] for row in files), initial=0), strict=False)]
     starts = spark.createDataFrame(firsts, "file string, first long")
+    if len(firsts) <= _BROADCAST_FILES:
+        starts = F.broadcast(starts)
 
     def slot_of(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
@@ -125,22 +130,22 @@ def write_shards(
 
 
 def read_shards(spark: SparkSession, path: str, length: int = 512, shard_rows: int = 8192, first: int = 0) -> DataFrame:
-    """(slot, shard, ids) of every sequence from slot ``first`` on, read from the shards that hold them."""
-    files = spark.read.format("binaryFile").load(f"{path}/shards")
+    """(slot, shard, tokens) of every sequence from slot ``first`` on, read from the shards that hold them.
+
+    ``tokens`` holds ``length`` little-endian 16-bit ids, as ``numpy.frombuffer(tokens, "<u2")`` reads them.
+    """
+    shards = spark.read.format("binaryFile").load(f"{path}/shards").filter(F.col("shard") >= first // shard_rows)
     stride = 2 * length + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                rows = np.frombuffer(batch.column("content")[row].as_buffer(), np.uint8).reshape(-1, stride)[:, :-1]
-                ids = np.ascontiguousarray(rows).view("<u2").astype(np.int32)
-                shard = batch.column("shard")[row].as_py()
-                slots = shard * shard_rows + np.arange(len(ids))
-                for at in range(0, len(ids), 1024):
-                    part = ids[at : at + 1024]
-                    column = pa.ListArray.from_arrays(np.arange(0, part.size + 1, length, dtype=np.int32), part.ravel())
-                    columns = [pa.array(slots[at : at + 1024]), pa.array(np.full(len(part), shard)), column]
-                    yield pa.RecordBatch.from_arrays(columns, ["slot", "shard", "ids"])
-
-    wanted = files.filter(F.col("shard") >= first // shard_rows).select(F.col("shard").cast("long"), "content")
-    return wanted.mapInArrow(run, "slot long, shard long, ids array<int>").filter(F.col("slot") >= first)
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
+                data = content.as_buffer().to_pybytes()
+                for start in range(0, len(data), 1024 * stride):
+                    tokens = [data[at : at + stride - 1] for at in range(start, min(len(data), start + 1024 * stride), stride)]
+                    slots = shard * shard_rows + start // stride + np.arange(len(tokens))
+                    columns = [pa.array(slots), pa.array(np.full(len(tokens), shard)), pa.array(tokens, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["slot", "shard", "tokens"])
+
+    files = shards.select(F.col("shard").cast("long").alias("shard"), "content")
+    return files.mapInArrow(cut, "slot long, shard long, tokens binary").filter(F.col("slot") >= first)

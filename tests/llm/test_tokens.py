@@ -53,6 +53,13 @@ def test_encode_equals_library_and_decodes_again(spark, docs, texts, encoding):
         assert row.n_tokens == "clash"
 
 
+def test_one_word_of_a_million_bytes(spark):
+    # Longer than the library's own pattern can split.
+    docs = spark.createDataFrame([(1, " " * 1_000_000 + "x"), (2, "ab" * 500_000)], "doc_id long, text string")
+    bpe = byte_bpe.ByteBpe(spark, RANKS)
+    assert bpe.decode(bpe.encode(docs)).filter("decoded = encode(text, 'utf-8')").count() == 2
+
+
 def test_counts_equal_library(docs, texts):
     tokenizer = Tokenizer.from_file(DEFINITION)
     rows = token_counts.count_tokens(docs, DEFINITION, table_words=4).collect()
@@ -82,7 +89,7 @@ def test_shards_hold_every_text_once(spark, docs, texts, encoding, tmp_path):
     short = {at: encoding.encode_ordinary(text or "") for at, text in enumerate(texts) if len(text or "") < 40}
     for row in rows.values():
         parts = [[]]
-        for token in row.ids[: row.n_tokens]:
+        for token in np.frombuffer(row.tokens, "<u2")[: row.n_tokens].tolist():
             if token == end:
                 parts.append([])
             else:
