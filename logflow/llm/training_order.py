@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,23 @@ def permute(numbers: np.ndarray, count: int, key: int, rounds: int = 4) -> np.nd
     return out.astype(np.int64)
 
 
+class TextIds:
+    """Token ids of whole texts.
+
+    The tokenizer library's splitter runs out of stack on very long runs of white space, so texts that
+    could hold one are split into words here; both ways give the same ids.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], long_text: int = 100_000):
+        self.library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.words, self.word_ids, self.long_text = regex.compile(SPLIT_PATTERN).findall, WordIds(ranks), long_text
+
+    def of(self, text: str) -> np.ndarray:
+        if len(text) < self.long_text:
+            return np.array(self.library.encode_ordinary(text), np.uint16)
+        return np.frombuffer(b"".join(map(self.word_ids.__getitem__, self.words(text))), np.int32).astype(np.uint16)
+
+
 def pack_sequences(docs: DataFrame, ranks_path: str, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_ids, n_tokens, tokens): the texts of each partition as sequences of ``length`` 16-bit ids.
 
@@ -48,7 +66,7 @@ def pack_sequences(docs: DataFrame, ranks_path: str, length: int, id_col: str =
     ranks = docs.sparkSession.sparkContext.broadcast(parse_ranks(read_bytes(docs.sparkSession, ranks_path)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ids, end = regex.compile(SPLIT_PATTERN).findall, WordIds(ranks.value), max(ranks.value.values()) + 1
+        ids, end = TextIds(ranks.value), max(ranks.value.values()) + 1
         if end >= 2**16:
             raise ValueError("the vocabulary does not fit 16-bit ids")
         held, owners, starts = np.zeros(0, np.uint16), [], []  # tokens not yet written, their documents and where each starts
@@ -68,7 +86,7 @@ def pack_sequences(docs: DataFrame, ranks_path: str, length: int, id_col: str =
         for batch in slices(batches, "text"):
             parts, size = [held], len(held)
             for doc, text in zip(batch.column("id").to_pylist(), texts_of(batch.column("text")), strict=True):
-                own = np.frombuffer(b"".join(map(ids.__getitem__, words(text))), np.int32).astype(np.uint16)
+                own = ids.of(text)
                 owners.append(doc)
                 starts.append(size)
                 parts += [own, np.array([end], np.uint16)]
@@ -119,7 +137,8 @@ def write_shards(
     shards = max(1, -(-total // shard_rows))
     (
         placed.select("shard", "slot", F.col("tokens").cast("string").alias("tokens"))
-        .repartitionByRange(shards, "shard")
+        # One partition for each range of slots; the ids are known, so no pass over the data has to find the ranges.
+        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", "tokens")
         .write.partitionBy("shard")

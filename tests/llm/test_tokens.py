@@ -77,6 +77,14 @@ def test_permutation_visits_every_slot_once(count):
     assert count < 100 or (slots != np.arange(count)).any()
 
 
+def test_long_texts_get_the_same_ids(spark, texts):
+    ranks = common.parse_ranks(common.read_bytes(spark, RANKS))
+    whole, split = training_order.TextIds(ranks), training_order.TextIds(ranks, long_text=0)
+    for text in texts:
+        assert whole.of(text or "").tolist() == split.of(text or "").tolist()
+    assert len(whole.of(" " * 1_000_000 + "x")) > 1
+
+
 def test_shards_hold_every_text_once(spark, docs, texts, encoding, tmp_path):
     order = training_order.write_shards(docs, RANKS, str(tmp_path / "order"), length=64, shard_rows=100)
     back = training_order.read_shards(spark, str(tmp_path / "order"), length=64, shard_rows=100)
