@@ -155,6 +155,36 @@ def commit_regressions(commits: DataFrame) -> DataFrame:
     return with_prev.where(F.col("next_offset") < F.col("previous_offset")).select(*keys, "previous_offset")
 
 
+def lag_history(commits: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Every distinct commit with its lag behind the snapshot nearest in time (ties: the earlier one).
+
+    Commits and snapshots of a partition are laid on one time line, so the nearest snapshots before and
+    after each commit are found without joining every pair.
+    """
+    distinct = commits.select("group_id", *PART, "committed_at", "next_offset").distinct()
+    snapshots = bounds.groupBy(*PART, "observed_at").agg(F.max(F.struct("latest_offset", "earliest_offset")).alias("range"))
+    snapshot = F.struct("observed_at", "range.latest_offset", "range.earliest_offset")
+    line = distinct.withColumn("at", F.col("committed_at")).unionByName(
+        snapshots.select(*PART, F.col("observed_at").alias("at"), snapshot.alias("snapshot")), allowMissingColumns=True
+    )
+    w = Window.partitionBy(*PART).orderBy("at")
+    before = F.last("snapshot", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.first("snapshot", ignorenulls=True).over(w.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    near = line.select("*", before.alias("before"), after.alias("after")).where(F.col("committed_at").isNotNull())
+    to_before = F.unix_micros("committed_at") - F.unix_micros("before.observed_at")
+    to_after = F.unix_micros("after.observed_at") - F.unix_micros("committed_at")
+    nearest = F.when(F.col("after").isNull() | (to_before <= to_after), F.col("before")).otherwise(F.col("after"))
+    return near.withColumn("near", nearest).select(
+        "group_id",
+        *PART,
+        "committed_at",
+        "next_offset",
+        F.col("near.observed_at").alias("observed_at"),
+        (F.col("near.latest_offset") - F.col("next_offset")).alias("lag"),
+        (F.col("next_offset") < F.col("near.earliest_offset")).alias("expired"),
+    )
+
+
 def stalled_topics(commits: DataFrame, messages: DataFrame, grace_seconds: int = 3600) -> DataFrame:
     """Topics a group stopped committing while deliveries kept arriving (later than last commit + grace)."""
     last_commit = commits.groupBy("group_id", "topic").agg(F.max("committed_at").alias("last_commit_at"))

@@ -671,8 +671,9 @@ class FanOut:
     lead: list[str]
 
     def rows(self, route_name: str) -> DataFrame:
-        i = self.routes.routes.index(self.routes.by_name(route_name))
-        return self.df.where(F.col(f"_row_{i}").isNotNull()).select(f"_row_{i}.*")
+        route = self.routes.by_name(route_name)
+        row = f"_row_{self.routes.routes.index(route)}"
+        return self.df.where((F.col("topic") == route.topic) & F.col(row).isNotNull()).select(f"{row}.*")
 
     def rejects(self) -> DataFrame:
         return self.df.where(F.col("outcome") == REJECTED).select(

@@ -6,15 +6,18 @@ shared work root and returns what it wrote, read back from storage.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logflow.operators.routing import REJECTED, route_messages, route_one
+from logflow.operators.routing import Field, Route, route_messages, route_one
 from logflow.plans.common import deliveries_at, prepare, routes_at, utc_day
 from logflow.session import new_run_dir
-from logflow.sinks.route_writer import batch_counts, write_routed
+from logflow.sinks.route_writer import batch_counts, staged, write_routed
 from logflow.sinks.tables import (
     TableLayout,
     align_to,
@@ -70,15 +73,12 @@ def load_table(spark: SparkSession, data_dir: str, route_name: str, out_root: st
     route = routes.by_name(route_name)
     layout = TableLayout(out_root or new_run_dir(spark, route_name))
     routed = route_one(deliveries_at(spark, data_dir), routes, route_name)
-    taken = routed.where(routed.takes(route_name)).fan_out().persist()
-    try:
+    with staged(routed.where(routed.takes(route_name)).fan_out()) as taken:
         counts = batch_counts(taken)
         if counts.accepted[route_name]:
             append(taken.rows(route_name), layout.table(route.table_name), ["c_date"], rebalance=True)
         if counts.reject_topics:
             append(taken.rejects().drop("topic"), layout.rejects_of(route.topic))
-    finally:
-        taken.unpersist()
     return read_route_table(spark, layout, routes, route_name)
 
 
@@ -161,8 +161,7 @@ def backfill(
 ) -> dict:
     """Route archived deliveries with broker time in [start, end) into the route tables.
 
-    The judged batch is persisted (spilling to disk) so that the eleven table appends, the rejects
-    and the ledger read one parse. ``rebalance`` lets AQE split date partitions into even files.
+    The judged batch is stored once, and the table appends, the rejects and the ledger read it from there. ``rebalance`` lets AQE split date partitions into even files.
     """
     if start is not None:
         messages = messages.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
@@ -174,11 +173,8 @@ def backfill(
         judged = judged.with_column("c_time", judged.accepted_text(lambda r: r.time_output()))
     if "c_date" in extra:
         judged = judged.with_column("c_date", judged.c_date())
-    routed = judged.fan_out(extra=extra).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with staged(judged.fan_out(extra=extra)) as routed:
         return write_routed(routed, layout, rebalance=rebalance, shared_writer=True, ledger_extra=extra)
-    finally:
-        routed.unpersist()
 
 
 def backfill_from_archive(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -224,8 +220,7 @@ def reload_day_partition(spark: SparkSession, data_dir: str, day: str | None = N
     """Rebuild partition ``c_date = day`` of every route table from the archive, once per position.
 
     Starts from a full backfill, then overwrites only partition ``day`` of each route table with the
-    accepted deliveries dated ``day``, each broker position once. Other partitions keep their files;
-    running it twice changes nothing. Returns the row count of partition ``day`` per route.
+    accepted deliveries dated ``day``, each broker position once. Other partitions keep their files. Returns the row count of partition ``day`` per route.
     """
     prepare(spark)
     routes = routes_at(spark, data_dir)
@@ -234,7 +229,6 @@ def reload_day_partition(spark: SparkSession, data_dir: str, day: str | None = N
     backfill(spark, msgs, routes, layout)
     day = day or default_reload_day(msgs)
     reload_partition(spark, msgs, routes, layout, day)
-    reload_partition(spark, msgs, routes, layout, day)
     out = []
     for r in routes:
         path = layout.table(r.table_name)
@@ -249,19 +243,95 @@ def reload_day_partition(spark: SparkSession, data_dir: str, day: str | None = N
 
 
 def reload_partition(spark: SparkSession, messages: DataFrame, routes, layout: TableLayout, day: str) -> None:
-    """Overwrite partition ``day`` of each route table with its deliveries, each position once."""
-    from logflow.operators.archive_ops import one_per_position
+    """Overwrite partition ``day`` of each route table with its deliveries, each position once.
+
+    Only deliveries of that day are compared for copies. A partition that no delivery fills any more
+    is left without rows. Running it again changes nothing.
+    """
+    routed = route_messages(messages, routes).fan_out()
+    of_day = {r.name: F.coalesce(F.col(f"_row_{i}.c_date") == day, F.lit(False)) for i, r in enumerate(routes)}
+    routed.df = routed.df.where(reduce(or_, of_day.values(), F.lit(False))).dropDuplicates(["topic", "partition", "offset"])
+    with staged(routed) as batch:
+        found = batch.df.agg(F.lit(0).alias("none"), *[F.count_if(condition).alias(name) for name, condition in of_day.items()]).first()
+        for r in routes:
+            table = layout.table(r.table_name)
+            rows = batch.rows(r.name).where(F.col("c_date") == day)
+            if found[r.name]:
+                overwrite_partitions(rows.hint("rebalance", "c_date"), table, ["c_date"])
+            elif path_exists(spark, f"{table}/c_date={day}"):
+                rows.drop("c_date").write.mode("overwrite").orc(f"{table}/c_date={day}")
+
+
+def load_catalog_tables(spark: SparkSession, data_dir: str, cutoff: str = "2026-10-16 00:00:00", database: str | None = None) -> DataFrame:
+    """Load the archive into named tables in two steps: deliveries before ``cutoff``, then all others.
+
+    Each route fills the ORC table of its name in ``database``, partitioned by ``c_date``; the first
+    rows create it and later loads append to it. Without a name, a new database is made. Returns rows
+    per (table_name, c_date), read back by table name, with the rows of the first load beside them.
+    """
+    prepare(spark)
+    routes = routes_at(spark, data_dir)
+    run = new_run_dir(spark, "catalog")
+    if database is None:
+        database = f"logflow_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{run}/tables'")
+    messages = deliveries_at(spark, data_dir)
+    late = F.col("timestamp") >= F.lit(cutoff).cast("timestamp")
+    append_to_catalog(messages.where(~late), routes, database)
+    catalog_counts(spark, routes, database).write.parquet(f"{run}/first-load")
+    append_to_catalog(messages.where(late), routes, database)
+    first = spark.read.parquet(f"{run}/first-load").withColumnRenamed("rows", "first_load_rows")
+    same = F.col("now.table_name").eqNullSafe(F.col("first.table_name")) & F.col("now.c_date").eqNullSafe(F.col("first.c_date"))
+    return (
+        catalog_counts(spark, routes, database)
+        .alias("now")
+        .join(first.alias("first"), same, "left")
+        .select("now.table_name", "now.c_date", "now.rows", F.coalesce("first.first_load_rows", F.lit(0)).alias("first_load_rows"))
+    )
+
 
-    routed = route_messages(one_per_position(messages), routes)
-    staged = routed.where(routed.c_date() == day).fan_out().persist()
-    try:
-        counts = batch_counts(staged)
+def append_to_catalog(messages: DataFrame, routes, database: str) -> None:
+    """Append the rows that each route accepts to its named table; a route without rows makes no table."""
+    with staged(route_messages(messages, routes).fan_out()) as routed:
+        accepted = batch_counts(routed).accepted
         for r in routes:
-            if not counts.accepted[r.name]:
-                continue
-            overwrite_partitions(staged.rows(r.name).hint("rebalance", "c_date"), layout.table(r.table_name), ["c_date"])
-    finally:
-        staged.unpersist()
+            if accepted[r.name]:
+                rows = routed.rows(r.name).hint("rebalance", "c_date")
+                rows.write.format("orc").partitionBy("c_date").mode("append").saveAsTable(f"{database}.{r.table_name}")
+
+
+def catalog_counts(spark: SparkSession, routes, database: str) -> DataFrame:
+    """Rows per (table_name, c_date) of the named tables that exist."""
+    counts = spark.createDataFrame([], "table_name STRING, c_date STRING, rows BIGINT")
+    for name in sorted({r.table_name for r in routes}):
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            days = spark.table(f"{database}.{name}").groupBy("c_date").agg(F.count(F.lit(1)).alias("rows"))
+            counts = counts.unionByName(days.withColumn("table_name", F.lit(name)))
+    return counts
+
+
+# A route that a user adds to a topic that other routes read already.
+REQUEST_COSTS = Route(
+    "request_costs",
+    "online_requests",
+    (Field("c_time", "time", required=True), Field("project_name", "text", default_text=""), Field("cost_time", "textint", required=True)),
+)
+
+
+def ingest_user_route(spark: SparkSession, data_dir: str, route: Route = REQUEST_COSTS) -> DataFrame:
+    """Fill all route tables and that of a user's own route in one run; rows per (route_name, c_date).
+
+    The user's route judges each delivery of its topic on its own, whatever other routes make of it.
+    """
+    prepare(spark)
+    routes = routes_at(spark, data_dir).add(route)
+    layout = TableLayout(new_run_dir(spark, "user-route"))
+    backfill(spark, deliveries_at(spark, data_dir), routes, layout)
+    out = spark.createDataFrame([], "route_name STRING, c_date STRING, rows BIGINT")
+    for r in routes:
+        days = read_route_table(spark, layout, routes, r.name).groupBy("c_date").agg(F.count(F.lit(1)).alias("rows"))
+        out = out.unionByName(days.withColumn("route_name", F.lit(r.name)))
+    return out
 
 
 # ---------------------------------------------------------------------------------------------
@@ -402,7 +472,9 @@ def append_inferred_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = rows.select(record_json([F.col(c) for c in rows.columns]).alias("record"), "c_date")
     run = new_run_dir(spark, "inferred-append")
     table = f"{run}/request_logs"
-    append_inferred(spark, records, table, f"{run}/_stage", "c_date")
+    # Stored once by day, so that each day's batch reads only its own records.
+    records.write.partitionBy("c_date").parquet(f"{run}/_records")
+    append_inferred(spark, spark.read.schema(records.schema).parquet(f"{run}/_records"), table, f"{run}/_stage", "c_date")
     schema = routes.by_name("request_logs").output_schema()
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logflow.operators import offsets as O
 from logflow.operators.archive_ops import OFFSET_RANGE
-from logflow.operators.routing import route_messages
+from logflow.operators.routing import RouteSet, route_messages
 from logflow.plans.common import batch_start, messages_at, prepare, routes_at
-from logflow.plans.loads import read_ledger
+from logflow.plans.loads import LEDGER_SCHEMA, read_ledger
 from logflow.session import new_run_dir
-from logflow.sinks.route_writer import write_routed
-from logflow.sinks.tables import TableLayout, append
+from logflow.sinks.route_writer import staged, write_by_topic
+from logflow.sinks.tables import BATCH_COLUMN, TableLayout, append, path_exists
 from logflow.sources.archive import read_offset_commits, read_partition_bounds
 
 DEFAULT_GROUP = "ingest-main"
@@ -37,9 +39,7 @@ def resume_positions(spark: SparkSession, data_dir: str, group_id: str = DEFAULT
 def replay_ranges_after_stop(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_GROUP, policy: str = DEFAULT_POLICY) -> DataFrame:
     """Work a restart must replay per partition: from the resume position to the archive end."""
     prepare(spark)
-    msgs = messages_at(spark, data_dir)
-    starts = O.resume_positions(msgs, read_offset_commits(spark, data_dir), read_partition_bounds(spark, data_dir), group_id, policy)
-    return O.replay_ranges(msgs, starts)
+    return O.replay_ranges(messages_at(spark, data_dir), start_positions(spark, data_dir, group_id, policy))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,27 +93,59 @@ def advance_committed_offsets(
     return O.advance_positions(old, msgs, ok_topics)
 
 
+def start_positions(spark: SparkSession, data_dir: str, group_id: str, policy: str) -> DataFrame:
+    """Where each partition resumes, stored first.
+
+    Spark knows the size of a stored table, so it sends these few rows to the deliveries instead of
+    shuffling all deliveries to them.
+    """
+    starts = O.resume_positions(
+        messages_at(spark, data_dir), read_offset_commits(spark, data_dir), read_partition_bounds(spark, data_dir), group_id, policy
+    )
+    path = new_run_dir(spark, "start-positions")
+    starts.write.parquet(path)
+    return spark.read.schema(starts.schema).parquet(path)
+
+
+def load_batch(
+    batch: DataFrame,
+    routes: RouteSet,
+    layout: TableLayout,
+    positions: DataFrame,
+    number: int,
+    group_id: str,
+    before_write: Callable[[str, str], None] | None = None,
+) -> dict[str, str]:
+    """Load one batch of deliveries and store the positions after it; returns the error of each failed topic.
+
+    ``positions`` has (topic, partition, committed_offset). A failed topic keeps its old position while
+    the others advance, and loading the batch again rewrites what the topic left.
+    """
+    with staged(route_messages(batch, routes).fan_out()) as routed:
+        done, errors = write_by_topic(routed, layout, str(number), before_write)
+        advanced = O.advance_positions(positions, routed.df, done)
+        append(advanced.withColumn("group_id", F.lit(group_id)), f"{layout.positions}/batch={number}")
+    return errors
+
+
+def read_positions(spark: SparkSession, layout: TableLayout, number: int) -> DataFrame:
+    """(topic, partition, committed_offset) as stored after a batch."""
+    stored = spark.read.schema("topic STRING, partition INT, next_offset BIGINT").orc(f"{layout.positions}/batch={number}")
+    return stored.withColumnRenamed("next_offset", "committed_offset")
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_GROUP, policy: str = DEFAULT_POLICY) -> DataFrame:
     """Restart from stored positions (clamped to retention), load what follows and store new positions.
 
     Returns the ledger of the deliveries loaded: topic, partition, offset, outcome, reject_reason.
     """
     prepare(spark)
-    msgs = messages_at(spark, data_dir)
-    routes = routes_at(spark, data_dir)
-    starts = O.resume_positions(msgs, read_offset_commits(spark, data_dir), read_partition_bounds(spark, data_dir), group_id, policy)
-    pending = O.from_positions(msgs, starts)
+    starts = start_positions(spark, data_dir, group_id, policy)
     layout = TableLayout(new_run_dir(spark, "resume"))
-    routed = route_messages(pending, routes).fan_out().persist()
-    try:
-        counts = write_routed(routed, layout, shared_writer=True)
-        ok_topics = counts.topics
-        new_positions = O.advance_positions(
-            starts.select("topic", "partition", F.col("start_offset").alias("committed_offset")), routed.df, ok_topics
-        )
-        append(new_positions.withColumn("group_id", F.lit(group_id)), layout.positions)
-    finally:
-        routed.unpersist()
+    old = starts.select("topic", "partition", F.col("start_offset").alias("committed_offset"))
+    errors = load_batch(O.from_positions(messages_at(spark, data_dir), starts), routes_at(spark, data_dir), layout, old, 1, group_id)
+    if errors:
+        raise RuntimeError(f"topics failed: {errors}")
     return read_ledger(spark, layout)
 
 
@@ -134,6 +166,12 @@ def assign_rounds(pending: DataFrame, per_round: int, range_size: int = OFFSET_R
     return ranked.withColumn("round", (F.floor(rank / per_round) + 1).cast("int")).drop("_range", "_local", "_before")
 
 
+def offset_rounds(pending: DataFrame, per_round: int) -> DataFrame:
+    """First and last offset of each round per partition, from the offsets of the pending deliveries alone."""
+    ranked = assign_rounds(pending.select("topic", "partition", "offset"), per_round)
+    return ranked.groupBy("topic", "partition", "round").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+
+
 def incremental_catchup(
     spark: SparkSession,
     data_dir: str,
@@ -143,45 +181,41 @@ def incremental_catchup(
 ) -> DataFrame:
     """Catch up from stored positions in rounds of at most ``per_round`` offsets per partition.
 
-    Each round appends its accepted rows and rejects, then stores the partitions' new positions;
-    the loop ends when no partition has unread offsets. Returns the ledger with each delivery's round.
+    Each round reads only its own offsets, appends its accepted rows and rejects, then stores the
+    partitions' new positions. A topic that fails stops where it is and is reported at the end.
+    Returns the ledger with each delivery's round.
     """
     prepare(spark)
-    msgs = messages_at(spark, data_dir)
-    routes = routes_at(spark, data_dir)
-    starts = O.resume_positions(msgs, read_offset_commits(spark, data_dir), read_partition_bounds(spark, data_dir), group_id, policy)
-    pending = assign_rounds(O.from_positions(msgs, starts), per_round)
+    msgs, routes = messages_at(spark, data_dir), routes_at(spark, data_dir)
+    starts = start_positions(spark, data_dir, group_id, policy)
     layout = TableLayout(new_run_dir(spark, "catchup"))
-    routed = route_messages(pending, routes, extra=["round"]).fan_out(extra=["round"]).persist()
-    try:
-        last_round = routed.df.agg(F.max("round")).first()[0] or 0
-        positions = starts.select("topic", "partition", F.col("start_offset").alias("committed_offset"))
-        for k in range(1, last_round + 1):
-            batch = routed.where(F.col("round") == k)
-            counts = write_routed(batch, layout, ledger_extra=["round"], shared_writer=True)
-            ok_topics = counts.topics
-            advanced = O.advance_positions(positions, batch.df, ok_topics)
-            append(advanced.withColumn("round", F.lit(k)).withColumn("group_id", F.lit(group_id)), layout.positions)
-            positions = spark.read.orc(layout.positions).where(F.col("round") == k).select(
-                "topic", "partition", F.col("next_offset").alias("committed_offset")
-            )
-    finally:
-        routed.unpersist()
-    schema = T.StructType(
-        [
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("round", T.IntegerType()),
-            T.StructField("outcome", T.StringType()),
-            T.StructField("reject_reason", T.StringType()),
-            T.StructField("topic", T.StringType()),
-        ]
-    )
-    from logflow.sinks.tables import path_exists
-
+    offset_rounds(O.from_positions(msgs, starts), per_round).write.parquet(f"{layout.root}/_rounds")
+    rounds = spark.read.parquet(f"{layout.root}/_rounds")
+    positions = starts.select("topic", "partition", F.col("start_offset").alias("committed_offset"))
+    failed: dict[str, str] = {}
+    for number in range(1, (rounds.agg(F.max("round")).first()[0] or 0) + 1):
+        ranges = rounds.where((F.col("round") == number) & ~F.col("topic").isin(list(failed))).drop("round")
+        low, high = ranges.agg(F.min("first"), F.max("last")).first()
+        if low is None:
+            break
+        # The plain bounds let the scan skip files and row groups that no partition needs in this round.
+        near = msgs.where(F.col("offset").between(low, high))
+        batch = near.join(ranges, ["topic", "partition"]).where(F.col("offset").between(F.col("first"), F.col("last"))).drop("first", "last")
+        failed |= load_batch(batch, routes, layout, positions, number, group_id)
+        positions = read_positions(spark, layout, number)
+    if failed:
+        raise RuntimeError(f"topics failed: {failed}")
+    columns = ["topic", "partition", "offset", "round", "outcome", "reject_reason"]
     if not path_exists(spark, layout.ledger):
-        return spark.createDataFrame([], schema).select("topic", "partition", "offset", "round", "outcome", "reject_reason")
-    return spark.read.schema(schema).orc(layout.ledger).select("topic", "partition", "offset", "round", "outcome", "reject_reason")
+        return read_ledger(spark, layout).withColumn("round", F.lit(None).cast("int")).select(*columns)
+    stored = spark.read.schema(T.StructType([*LEDGER_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType())])).orc(layout.ledger)
+    return stored.withColumn("round", F.substring_index(BATCH_COLUMN, ".", -1).cast("int")).select(*columns)
+
+
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag of every commit against the retention snapshot of its partition that is nearest in time."""
+    prepare(spark)
+    return O.lag_history(read_offset_commits(spark, data_dir), read_partition_bounds(spark, data_dir))
 
 
 # DuckDB statements of the same results, over the tables registered as views under their names.

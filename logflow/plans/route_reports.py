@@ -45,6 +45,42 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reject_samples_per_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct rejected payload per topic and reason, with its deliveries and those of the reason."""
+    rejected = routed_at(spark, data_dir).df.where(F.col("outcome") == REJECTED)
+    payloads = rejected.groupBy("topic", "reject_reason", F.col("value_text").alias("payload")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    totals = reject_reason_summary(spark, data_dir).select("topic", "reject_reason", F.col("deliveries").alias("reason_deliveries"))
+    return payloads.join(totals, ["topic", "reject_reason"]).select(
+        "topic", "reject_reason", "payload", "deliveries", "first_seen", "last_seen", "reason_deliveries"
+    )
+
+
+def route_table_freshness(spark: SparkSession, data_dir: str, max_age: str = "1 day") -> DataFrame:
+    """Newest day and broker time that each route table received; stale when older than ``max_age``.
+
+    Age is measured from the newest delivery of the whole archive. A ``c_date`` that is no calendar
+    date is left out of the newest day.
+    """
+    routed = routed_at(spark, data_dir)
+    newest = []
+    for r in routed.routes:
+        accepted = routed.accepts(r.name)
+        c_date = F.when(accepted, routed.value_of(r.name, "c_date"))
+        real = c_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_timestamp(c_date, F.lit("yyyy-MM-dd")).isNotNull()
+        newest.append(
+            F.struct(
+                F.lit(r.name).alias("route_name"),
+                F.max(F.when(real, c_date)).alias("newest_c_date"),
+                F.max(F.when(accepted, F.col("timestamp"))).alias("newest_loaded_at"),
+            )
+        )
+    summary = routed.df.agg(F.max("timestamp").alias("now"), F.array(*newest).alias("routes"))
+    stale = F.coalesce(F.col("newest_loaded_at") < F.col("now") - F.expr(f"INTERVAL {max_age}"), F.lit(True))
+    return summary.select("now", F.inline("routes")).select("route_name", "newest_c_date", "newest_loaded_at", stale.alias("stale"))
+
+
 def daily_route_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each route table gains per c_date, and how many arrived on a different (later) broker day."""
     ledger = stored_ledger(spark, data_dir)

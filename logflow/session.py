@@ -38,9 +38,15 @@ def work_root(spark: SparkSession) -> str:
     root = checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if is_machine_local(root) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{root} is a local folder of each machine: set spark.checkpoint.dir to shared storage")
     return root.rstrip("/")
 
 
+def is_machine_local(path: str) -> bool:
+    return path.startswith("file:") or "://" not in path
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, so that appends never mix with earlier runs."""
     return f"{work_root(spark)}/logflow-runs/{name}-{uuid.uuid4().hex[:12]}"

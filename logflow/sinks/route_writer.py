@@ -1,20 +1,41 @@
 """Fan one judged batch out to its route tables, the per-topic reject locations and the ledger.
 
-The caller persists the batch's fan-out frame (see ``Routed.fan_out``), so the parse runs once
-however many tables receive rows. One small aggregate over it tells which routes have rows; routes
+The caller stores the batch's fan-out frame first (see :func:`staged`; a small micro-batch may be
+cached instead), so the parse runs once however many tables receive rows. One small aggregate over it tells which routes have rows; routes
 without rows create no table and no partition. Table appends are rebalanced by ``c_date`` (AQE
 splits large days and merges small ones), so each day gets a few well-sized files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
 from logflow.operators.routing import REJECTED, FanOut
-from logflow.sinks.tables import BATCH_COLUMN, TableLayout, append, overwrite_partitions
+from logflow.session import new_run_dir
+from logflow.sinks.tables import BATCH_COLUMN, TableLayout, append, delete_own, overwrite_partitions
+
+logger = logging.getLogger(__name__)
+
+
+@contextmanager
+def staged(routed: FanOut) -> Iterator[FanOut]:
+    """The batch written once to shared storage, a folder per topic, until its tables are built.
+
+    Each table then reads its own topic and its own columns. Unlike a cache, the stored batch takes no
+    executor memory and outlives lost executors.
+    """
+    spark = routed.df.sparkSession
+    path = new_run_dir(spark, "staged")
+    try:
+        routed.df.write.partitionBy("topic").parquet(path)
+        yield FanOut(spark.read.schema(routed.df.schema).parquet(path), routed.routes, routed.lead)
+    finally:
+        delete_own(spark, path)
 
 
 @dataclass(frozen=True)
@@ -112,6 +133,29 @@ def run_concurrently(actions: list[Callable[[], None]], workers: int) -> None:
             future.result()
 
 
+def write_by_topic(
+    routed: FanOut, layout: TableLayout, batch: str, before_write: Callable[[str, str], None] | None = None
+) -> tuple[list[str], dict[str, str]]:
+    """Write each topic of a batch on its own, so that a failing one leaves the others alone.
+
+    Returns the topics written and the error of each other topic. Writing the same batch again
+    rewrites what a failed attempt left.
+    """
+    topics = sorted(row.topic for row in routed.df.select("topic").distinct().collect())
+    errors: dict[str, str] = {}
+
+    def write(topic: str) -> None:
+        hook = (lambda table: before_write(topic, table)) if before_write else None
+        try:
+            write_routed_once(routed.where(F.col("topic") == topic), layout, f"{topic}.{batch}", before_write=hook)
+        except Exception as error:
+            logger.error("load of topic %s failed: %s", topic, error)
+            errors[topic] = str(error)
+
+    run_concurrently([lambda t=t: write(t) for t in topics], 4)
+    return [t for t in topics if t not in errors], errors
+
+
 def write_routed_once(
     routed: FanOut,
     layout: TableLayout,

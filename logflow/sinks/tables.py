@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def append(
     df: DataFrame,
     path: str,

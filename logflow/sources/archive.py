@@ -6,6 +6,8 @@ Each table is one Parquet dataset named after the table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -160,3 +162,8 @@ def read_kafka_stream(spark: SparkSession, brokers: str, topics: list[str], **kw
         "timestamp",
         "timestampType AS timestamp_type",
     )
+
+
+def kafka_source(spark: SparkSession, brokers: str, **kwargs) -> Callable[[str], DataFrame]:
+    """A source for per-topic ingest: each call subscribes to one topic only."""
+    return lambda topic: read_kafka_stream(spark, brokers, [topic], **kwargs)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -114,3 +115,45 @@ def test_spec_driven_long_form_pivots_back(spark, small_dir):
     melted = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in rows.columns])).alias("cell"))
     want = collections.Counter((r["cell"]["column"], r["cell"]["value"]) for r in melted.collect())
     assert got == want
+
+
+def test_catalog_tables_hold_both_loads(spark, small_dir):
+    got = {(r.table_name, r.c_date): (r.rows, r.first_load_rows) for r in loads.load_catalog_tables(spark, small_dir, database=None).collect()}
+    msgs, routes = read_messages(spark, small_dir), routes_from_spec(read_route_fields(spark, small_dir))
+    want = {}
+    for at, part in enumerate((msgs, msgs.where("timestamp < '2026-10-16 00:00:00'"))):
+        routed = route_messages(part, routes)
+        for r in routes:
+            for row in routed.rows(r.name).groupBy("c_date").count().collect():
+                want.setdefault((r.name, row["c_date"]), [0, 0])[at] = row["count"]
+    assert got == {key: tuple(value) for key, value in want.items()}
+
+
+def test_named_table_takes_later_loads(spark, small_dir):
+    spark.sql("CREATE DATABASE later_loads")
+    for _ in range(2):
+        loads.load_catalog_tables(spark, small_dir, database="later_loads")
+    assert spark.table("later_loads.request_logs").count() == 2 * route_rows_at(spark, small_dir, "request_logs").count()
+
+
+def test_user_route_leaves_other_tables_alone(spark, small_dir):
+    routes = routes_from_spec(read_route_fields(spark, small_dir))
+    copy = replace(routes.by_name("request_logs"), name="own_copy")
+    got = collections.defaultdict(dict)
+    for r in loads.ingest_user_route(spark, small_dir, copy).collect():
+        got[r.route_name][r.c_date] = r.rows
+    days = route_rows_at(spark, small_dir, "request_logs").groupBy("c_date").count().collect()
+    assert got["own_copy"] == got["request_logs"] == {r["c_date"]: r["count"] for r in days}
+
+
+def test_reload_empties_a_day_that_nothing_fills_any_more(spark, small_dir, tmp_path):
+    routes = routes_from_spec(read_route_fields(spark, small_dir))
+    msgs = read_messages(spark, small_dir).where("topic = 'online_requests'")
+    layout = TableLayout(str(tmp_path / "tables"))
+    loads.backfill(spark, msgs, routes, layout)
+    schema = routes.by_name("request_logs").output_schema()
+    before = loads.read_table(spark, layout.table("request_logs"), schema).groupBy("c_date").count().orderBy("c_date").collect()
+    day = next(r["c_date"] for r in before if len(r["c_date"]) == 10)
+    loads.reload_partition(spark, msgs.where("false"), routes, layout, day)
+    after = loads.read_table(spark, layout.table("request_logs"), schema).groupBy("c_date").count().orderBy("c_date").collect()
+    assert after == [r for r in before if r["c_date"] != day]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logflow.operators.routing import route_messages, routes_from_spec
 from logflow.plans import loads, streams
-from logflow.sources.archive import read_messages, read_route_fields
+from logflow.sources.archive import kafka_stream_options, read_messages, read_route_fields
 
 
 def _bag(df):
@@ -48,7 +48,7 @@ def test_file_source_batches(spark, small_dir, split_archive):
     routes = routes_from_spec(read_route_fields(spark, small_dir))
     layout = TableLayout(new_run_dir(spark, "test-split"))
     topics = ["learning_events", "online_requests", "service_call_logs"]
-    status = run_ingest(spark, lambda: stream_messages(spark, split_archive, 1), routes.restrict(topics), layout, topics)
+    status = run_ingest(spark, lambda topic: stream_messages(spark, split_archive, 1), routes.restrict(topics), layout, topics)
     assert all(s.state == "completed" for s in status.values())
     assert all(s.batches >= 2 for s in status.values())
     got = loads.read_ledger(spark, layout)
@@ -94,7 +94,7 @@ def test_routes_that_share_deliveries_each_fill_their_table(spark, small_dir, re
     own = routes_from_spec(read_route_fields(spark, small_dir)).by_name("service_calls")
     routes = RouteSet([own, replace(own, name="service_calls_copy")])
     layout = TableLayout(new_run_dir(spark, "shared"))
-    status = run_ingest(spark, lambda: stream_messages(spark, small_dir), routes, layout, [own.topic], IngestOptions(replay_safe=replay_safe))
+    status = run_ingest(spark, lambda topic: stream_messages(spark, small_dir), routes, layout, [own.topic], IngestOptions(replay_safe=replay_safe))
     assert status[own.topic].state == "completed"
     rows = [spark.read.orc(layout.table(name)).count() for name in ("service_calls", "service_calls_copy")]
     assert rows[0] == rows[1] > 0
@@ -109,7 +109,7 @@ def test_a_topic_with_one_table_fails_once_and_recovers(spark, small_dir):
     routes = routes_from_spec(read_route_fields(spark, small_dir))
     layout, options = TableLayout(new_run_dir(spark, "fails")), IngestOptions(replay_safe=True)
     topics = ["online_requests", "service_call_logs"]
-    jobs = (spark, lambda: stream_messages(spark, small_dir), routes, layout, topics, options)
+    jobs = (spark, lambda topic: stream_messages(spark, small_dir), routes, layout, topics, options)
     first = run_ingest(*jobs, before_write=FailOnce("online_requests"))
     assert {topic: status.state for topic, status in first.items()} == {"online_requests": "failed", "service_call_logs": "completed"}
     assert "injected write failure" in first["online_requests"].error
@@ -171,8 +171,21 @@ def test_custom_transform_route(spark, small_dir):
         lambda df: df.select("partition", "offset", F.length("value").alias("bytes")),
     )
     status = run_ingest(
-        spark, lambda: stream_messages(spark, small_dir), routes, layout, ["debug_tap_a"], IngestOptions(custom_routes=[probe])
+        spark, lambda topic: stream_messages(spark, small_dir), routes, layout, ["debug_tap_a"], IngestOptions(custom_routes=[probe])
     )
     assert status["debug_tap_a"].state == "completed"
     stored = spark.read.orc(layout.table("debug_lengths"))
     assert stored.count() == read_messages(spark, small_dir).where("topic = 'debug_tap_a'").count()
+
+
+def test_watermark_reports_what_it_dropped(spark, newest_first):
+    from logflow.plans.common import exact_time, route_rows_at
+
+    rows = streams.watermark_late_drop(spark, newest_first, max_files_per_trigger=1).agg(F.sum("requests").alias("kept"), F.sum("late_dropped").alias("late")).first()
+    timed = route_rows_at(spark, newest_first, "request_logs").where(exact_time(F.col("c_time")).isNotNull()).count()
+    assert rows.kept > 0 and rows.late > 0 and rows.kept + rows.late == timed
+
+
+def test_each_broker_query_subscribes_to_its_topic():
+    options = kafka_stream_options("broker:9092", ["a"], starting_offsets="earliest", max_offsets_per_trigger=10)
+    assert options["subscribe"] == "a" and options["startingOffsets"] == "earliest" and options["maxOffsetsPerTrigger"] == "10"
