@@ -22,10 +22,10 @@ WHITE = " \t\n\x0b\x0c\r"
 _LAST = 2**63 - 1
 
 
-def line_key(line: Column) -> Column:
-    """A line without ASCII white space at its ends, with A-Z lower-cased."""
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z lower-cased. Text of ASCII alone takes the plain function, which is several times faster."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(F.btrim(line, F.lit(WHITE)), upper, upper.lower())
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
 
 
 def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,9 +100,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10, id_col: str = "doc_id", t
     Lines past the end of the bitmap are kept.
     """
     rows = docs.select(*_keys(id_col, text_col), F.posexplode(F.split(text_col, "\n")).alias("position", "line"))
-    keyed = rows.withColumn("line", line_key(F.col("line"))).filter(F.char_length("line") >= min_chars)
+    trimmed = rows.withColumn("line", F.btrim("line", F.lit(WHITE))).filter(F.char_length("line") >= min_chars)
     # 16 bytes tell lines apart at any size of the corpus.
-    lines = keyed.select(F.unhex(F.md5("line")).alias("hash"), "doc", "text_hash", "position")
+    lines = trimmed.select(F.unhex(F.md5(ascii_lower(F.col("line")))).alias("hash"), "doc", "text_hash", "position")
     ordered = lines.repartitionByRange("hash", "doc", "text_hash", "position")
     ordered = ordered.sortWithinPartitions("hash", "doc", "text_hash", "position")
     schema = "hash binary, doc long, text_hash long, position int"
