@@ -6,6 +6,11 @@ depth adapts: sparse regions are taken at a shallow prefix, crowded ones are cut
 hold few enough documents to compare their signatures. A region hands on a spanning tree of its most
 alike documents instead of all pairs, so groups of copies cost as many links as they have members.
 Every link is then confirmed on the full shingle sets of both texts.
+
+Estimates err, and a crowded region is not compared as a whole, so links may still be missing. What
+is not connected by then is compared in full: all pairs of a region, whatever its size, that lie in
+different groups and seem alike enough are confirmed too. Large regions are cut into blocks, and each
+pair of blocks is a piece of work of its own.
 """
 
 from __future__ import annotations
@@ -87,8 +92,8 @@ def _alike(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 def spanning_links(sketches: np.ndarray, least: int) -> list[tuple[int, int]]:
     """Links of a region: a spanning tree of the pairs that agree most, and each row's two best others.
 
-    Only pairs that agree in at least ``least`` values are linked. A spanning tree of the greatest
-    similarities connects the same documents as all pairs above any threshold would.
+    Only pairs that agree in at least ``least`` values are linked. If the values told similarities
+    exactly, the tree would connect the same documents as all pairs above any threshold.
     """
     size, links = len(sketches), set()
     best, parent = np.full(size, -1), np.zeros(size, np.int64)
@@ -181,6 +186,79 @@ def _neighbours(forest: Forest):
     return run
 
 
+def unlinked_pairs(blocks: np.ndarray, groups: np.ndarray, counts: np.ndarray, sketches: np.ndarray, least: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows in different groups that agree in ``least`` values and differ little in size.
+
+    Rows of one block are compared with each other if there is no second one, and else with those of
+    the other block only. One bit of each value rules out most pairs: bits of unlike values agree half
+    the time, and the margin of six standard errors keeps what chance might hide.
+    """
+    values = sketches.shape[1]
+    bits = np.packbits(sketches & 1, axis=1)
+    bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).view(np.uint64)
+    unlike = values - least
+    most = unlike / 2 + 3 * np.sqrt(unlike)
+    second = int(np.searchsorted(blocks, blocks[0], side="right"))
+    split = second < len(blocks)
+    left, right = [], []
+    for at in range(second if split else len(blocks) - 1):
+        start = second if split else at + 1
+        near = np.bitwise_count(bits[start:] ^ bits[at]).sum(axis=1, dtype=np.int64) <= most
+        found = start + np.flatnonzero(near & (groups[start:] != groups[at]))
+        if len(found):
+            small, large = np.minimum(counts[found], counts[at]), np.maximum(counts[found], counts[at])
+            found = found[100 * small >= threshold * large]
+            found = found[_alike(sketches[at], sketches[found]) >= least]
+            left.append(np.full(len(found), at))
+            right.append(found)
+    none = np.zeros(0, np.int64)
+    return np.concatenate([none, *left]), np.concatenate([none, *right])
+
+
+def _compare(forest: Forest, least: int):
+    """Unlinked pairs of each piece of work; pieces follow each other in a sorted partition."""
+
+    def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
+        _, blocks, ids, groups, counts, sketches = rows
+        a, b = unlinked_pairs(blocks, groups, counts, sketches, least, forest.threshold)
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = [np.asarray(batch.column(name)) for name in ("piece", "block", "id", "component", "n_shingles")]
+            rows.append(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(batch.num_rows, -1))
+            rows = [np.concatenate(x) for x in zip(held, rows, strict=True)] if held else rows
+            edges = np.flatnonzero(np.r_[True, rows[0][1:] != rows[0][:-1]])
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                if end - start > 1:
+                    yield pairs([x[start:end] for x in rows])
+            held = [x[edges[-1] :] for x in rows]
+        if held and len(held[0]) > 1:
+            yield pairs(held)
+
+    return run
+
+
+def _unlinked(heads: DataFrame, components: DataFrame, forest: Forest, least: int, crowd: int) -> DataFrame:
+    """(a, b): pairs of all regions of over ``crowd`` documents that seem alike but are not connected."""
+    width = 2 * forest.depth
+    regions = [F.xxhash64(F.lit(t), F.substring("orders", 1 + t * width, 2 * forest.shallow)) for t in range(forest.trees)]
+    grouped = heads.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = grouped.select("id", "component", F.explode(F.array(*regions)).alias("region"))
+    sizes = rows.groupBy("region").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = sizes.filter((F.col("low") < F.col("high")) & (F.col("size") > crowd))
+    blocks = F.ceil(F.col("size") / (4 * forest.region))
+    placed = rows.join(mixed, "region").select("id", "component", "region", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block"))
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    piece = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
+    pieces = dealt.select("id", "component", "block", piece.alias("piece")).join(heads.select("id", "n_shingles", "sketch"), "id")
+    ordered = pieces.repartition("piece").sortWithinPartitions("piece", "block")
+    return ordered.mapInArrow(_compare(forest, least), "a long, b long").distinct()
+
+
 def _confirm(forest: Forest):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, last, left = WordHashes(), None, None
@@ -229,13 +307,25 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), id_col: str = "d
     ordered = rows.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
     links = ordered.mapInArrow(_neighbours(forest), "a long, b long").filter("a <> b").distinct()
 
-    pairs = (
-        links.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .select("a", "b", "text_a", "text_b")
-    )
-    confirmed = pairs.mapInArrow(_confirm(forest), "a long, b long")
-    components = connected_components(confirmed)
+    def confirmed(links: DataFrame) -> DataFrame:
+        pairs = (
+            links.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .select("a", "b", "text_a", "text_b")
+        )
+        return pairs.mapInArrow(_confirm(forest), "a long, b long")
+
+    tried = stored(links, "candidates")
+    components = connected_components(confirmed(tried))
+    # Crowded regions offer their most alike pairs first: what these connect needs no further check.
+    for margin, crowd in ((4, forest.region), (0, forest.region), (-forest.slack, 1)):
+        least = min(100, forest.threshold + margin) * forest.values // 100
+        links = stored(_unlinked(heads, components, forest, least, crowd).join(tried, ["a", "b"], "left_anti"), "candidates")
+        if links.isEmpty():
+            continue
+        tried = tried.union(links)
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.union(confirmed(links)))
 
     named = classes.join(components, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "id").alias("component")
