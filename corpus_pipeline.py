@@ -14,9 +14,14 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go. The label is kept as it came."""
-    labelled = language_id.identify(docs, language_id.fit(docs))
-    return labelled.filter(F.col("lang_pred") != language_id.UNKNOWN).select(*DOCUMENT_COLUMNS)
+    """Documents whose text is in some language; those without any letter go. The label is kept as it came.
+
+    Without any label there is no language to tell, and all documents with a letter stay.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(*DOCUMENT_COLUMNS)
+    return language_id.identify(docs, model).filter("n_spans > 0").select(*DOCUMENT_COLUMNS)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
