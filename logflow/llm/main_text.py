@@ -2,7 +2,8 @@
 
 Each paragraph gives points for its length and commas to the elements around it, fewer the further
 out they are, and an element's points shrink with the share of its text that is links. The best
-element is the article; siblings that read like it are kept with it.
+element marks the article: the whole article or main element around it is kept, if there is one, and
+else the element with the headings, paragraphs and like elements beside it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ BOILERPLATE = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|discussion|disqus|footer|masthead|menu|modal"
     r"|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
+# Elements that pages mark their article with.
+MARKED = ("article", "main")
+# Blocks that belong to the text beside them, however short.
+PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 # A start tag of the first kind ends an open element of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "select", "article", "section", "main", "div", "body"}
@@ -73,7 +78,7 @@ class TreeBuilder(HTMLParser):
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         hidden = any(name == "hidden" for name, _ in attrs)
         inside = self._inside_article()
-        junk = tag in DROPPED or hidden or (tag == "header" and not inside) or bool(marks and tag not in ("article", "main") and BOILERPLATE.search(marks))
+        junk = tag in DROPPED or hidden or (tag == "header" and not inside) or bool(marks and tag not in MARKED and BOILERPLATE.search(marks))
         node = Node(tag, self.at, junk)
         self.at.children.append(node)
         if tag not in VOID:
@@ -82,7 +87,7 @@ class TreeBuilder(HTMLParser):
     def _inside_article(self) -> bool:
         node = self.at
         while node is not None:
-            if node.tag in ("article", "main"):
+            if node.tag in MARKED:
                 return True
             node = node.parent
         return False
@@ -156,12 +161,17 @@ def main_text(html: str) -> str:
         return ""
 
     def rank(node: Node) -> float:
-        return (node.score + 25 * (node.tag in ("article", "main"))) * (1 - node.links / max(1, node.size))
+        return (node.score + 25 * (node.tag in MARKED)) * (1 - node.links / max(1, node.size))
 
-    best = max(scored.values(), key=rank)
+    best = around = max(scored.values(), key=rank)
+    while around is not None and around.tag not in MARKED:
+        around = around.parent
+    best = around or best
     kept = {id(best)}
+    if best.parent is not None and (best.tag not in MARKED or best.parent.tag in MARKED):
+        kept |= {id(node) for node, text, links in blocks if node.parent is best.parent and node.tag in PROSE and 4 * links <= len(text)}
     for sibling in best.parent.children if best.parent is not None else []:
-        alike = isinstance(sibling, Node) and (sibling.tag == best.tag or best.tag not in ("article", "main"))
+        alike = isinstance(sibling, Node) and (sibling.tag == best.tag or best.tag not in MARKED)
         if alike and id(sibling) in scored and rank(sibling) >= max(10.0, rank(best) / 5):
             kept.add(id(sibling))
 

@@ -61,6 +61,22 @@ def test_main_text(html, text):
     assert main_text.main_text(html or "") == text
 
 
+PLAIN = " ".join(LONG[3:-4].split())
+
+
+@pytest.mark.parametrize("count", [1, 30])
+@pytest.mark.parametrize(("before", "after"), [("<article>", "</article>"), ("<main><div>", "</div></main>"), ("<div>", "</div>"), ("<main>", "</main>")])
+def test_main_text_keeps_headline_and_lead(before, after, count):
+    page = f"{before}<h1>Title</h1><p>Short lead.</p><div class='content'>{LONG * count}</div><p>The end.</p>{after}<div><a>Link, link</a></div>"
+    assert main_text.main_text(page) == "\n".join(["Title", "Short lead.", *[PLAIN] * count, "The end."])
+
+
+def test_main_text_keeps_paragraphs_beside_a_long_list():
+    points = "".join(f"<li>Point {k}, with some words, and more of them</li>" for k in range(60))
+    lines = main_text.main_text(f"<article><h1>Title</h1>{LONG}<ul>{points}</ul><p>The end.</p></article>").split("\n")
+    assert lines[:2] == ["Title", PLAIN] and lines[-1] == "The end." and len(lines) == 63
+
+
 def test_main_text_of_a_table(spark):
     pages = spark.createDataFrame([(1, None, f"<article>{ARTICLE}</article>", 5), (1, "u", None, 5)], "page_id long, url string, html string, text long")
     rows = main_text.extract_main_text(pages).collect()
