@@ -7,6 +7,7 @@ change of language, labels the spans of a mixed text. The language of most lette
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,9 +27,34 @@ SCRIPT_NAMES = ["latin", "greek", "cyrillic", "armenian", "hebrew", "arabic", "o
 SCRIPTS = sorted(set(SCRIPT_NAMES))
 _SCRIPT_OF = np.array([SCRIPTS.index(name) for name in SCRIPT_NAMES])
 _WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+# Letters outside the first, Latin range; Latin ones in later ranges only cost a closer look.
+_OTHER_LETTERS = re.compile("[\u0370-\u1fff\u2c00-\U0010ffff]")
+LONGEST = 64
 UNKNOWN = "und"
 
 
+def _pieces() -> regex.Pattern:
+    ends = [start - 1 for start in SCRIPT_STARTS[1:].tolist()] + [0x10FFFF]
+    ranges: dict[str, str] = {}
+    for name, start, end in zip(SCRIPT_NAMES, SCRIPT_STARTS.tolist(), ends, strict=True):
+        ranges[name] = ranges.get(name, "") + f"\\U{start:08x}-\\U{end:08x}"
+    return regex.compile("|".join(rf"[{own}\p{{M}}]{{1,{LONGEST}}}" for own in ranges.values()))
+
+
+_PIECES = _pieces()
+
+
+def words_in(text: str) -> list[str]:
+    """Runs of letters, cut where the script changes and after 64 characters.
+
+    Scripts without spaces write whole phrases as one run, which may hold several languages.
+    """
+    runs = _WORDS.findall(text)
+    if max(map(len, runs), default=0) <= LONGEST and (text.isascii() or not _OTHER_LETTERS.search(text)):
+        return runs
+    return [piece for run in runs for piece in _PIECES.findall(run)]
+
+
 @dataclass(frozen=True)
 class Model:
     """languages: names. scores: [bucket, language] log-probabilities. scripts: [script, language] allowed."""
@@ -43,11 +69,8 @@ def script_of(word: str) -> int:
 
 
 def ngram_buckets(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """(word, bucket) of each n-gram of one to three characters, with the ends of a word marked.
-
-    Of words over 64 characters the first 64 count: longer ones are no words of a language.
-    """
-    marked = [f"<{word[:64]}>" for word in words]
+    """(word, bucket) of each n-gram of one to three characters, with the ends of a word marked."""
+    marked = [f"<{word}>" for word in words]
     codes = np.frombuffer("".join(marked).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     owners = np.repeat(np.arange(len(words)), [len(word) for word in marked])
     found, grams = [], np.zeros(len(codes), np.uint64)
@@ -64,7 +87,7 @@ def _count_ngrams(buckets: int):
         words: dict[str, Counter] = {}
         for batch in slices(batches, "text"):
             for text, lang in zip(texts_of(batch.column("text")), batch.column("lang").to_pylist(), strict=True):
-                words.setdefault(lang, Counter()).update(_WORDS.findall(text.lower()))
+                words.setdefault(lang, Counter()).update(words_in(text.lower()))
         for lang, counts in words.items():
             sums, scripts = np.zeros(buckets), np.zeros(len(SCRIPTS))
             for some in batched(counts.items(), 10_000):
@@ -169,7 +192,8 @@ def best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
 
 def spans_of(text: str, model: Model, penalty: float = 12.0) -> list[tuple[int, int, str]]:
     """(start, end, language) of each stretch of one language in a text."""
-    words, out = list(_WORDS.finditer(text)), []
+    words = [piece for run in _WORDS.finditer(text) for piece in _PIECES.finditer(text, run.start(), run.end())]
+    out: list[tuple[int, int, str]] = []
     path = best_paths(WordScores(model).of([[match[0].lower() for match in words]]), penalty)[0]
     for match, lang in zip(words, path, strict=True):
         if out and out[-1][2] == model.languages[lang]:
@@ -193,7 +217,7 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0, text_col: str
         model = shared.value
         scores, width = WordScores(model), len(model.languages)
         for batch in slices(batches, text_col, 4_000_000):
-            words = [_WORDS.findall(text.lower()) if width else [] for text in texts_of(batch.column(text_col))]
+            words = [words_in(text.lower()) if width else [] for text in texts_of(batch.column(text_col))]
             langs, shares, spans = [], [], []
             for own, path in zip(words, best_paths(scores.of(words), penalty), strict=True):
                 letters = np.bincount(path, [len(w) for w in own], width) if own else np.zeros(1)

@@ -133,6 +133,18 @@ def test_languages_and_spans(spark):
     assert abs(spans[0][1] - len(one)) < 12
 
 
+def test_changes_inside_a_run_of_letters_are_seen(spark):
+    """Made-up languages without spaces, one after the other in a single run."""
+    rng = random.Random(6)
+    rows = [(made_up_language(rng, LANGUAGES[lang], 200).replace(" ", ""), lang) for _ in range(50) for lang in LANGUAGES]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    one, two, three = (made_up_language(rng, LANGUAGES[lang], count).replace(" ", "") for lang, count in (("xa", 100), ("xb", 300), ("xc", 50)))
+    spans = language_id.spans_of(one + two + three, model)
+    assert [lang for _, _, lang in spans] == ["xa", "xb", "xc"] and spans[2][0] == len(one + two)
+    found = language_id.identify(spark.createDataFrame([(one + two + three,)], "text string"), model).first()
+    assert (found.lang_pred, found.n_spans) == ("xb", 3)
+
+
 def test_language_accuracy_on_held_out_documents(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 4 == 2
