@@ -3,7 +3,8 @@
 Next to a long document a short item is tiny, so their sets hardly resemble each other. Documents are
 therefore read in overlapping windows whose length follows the item's size class: a window of two
 blocks holds any item of at most one block, and the resemblance that remains is large enough for
-MinHash to find. What it finds is confirmed by counting the item's shingles in the whole document.
+MinHash to find. Items of one or two shingles are too small for any window and are looked up by the
+shingles themselves. What is found is confirmed by counting the item's shingles in the whole document.
 """
 
 from __future__ import annotations
@@ -28,23 +29,30 @@ def _short(shingles: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Minima of each item's shingles under many hash functions, by size class."""
+    """Minima of each item's shingles under many hash functions, by size class; the smallest items by shingle."""
 
     def __init__(self, items: list[tuple[int, str]], shingle: int, functions: int = 64):
         rng, hashes = np.random.default_rng(5), WordHashes()
         self.factors = rng.integers(0, 2**31, functions, np.uint32) * np.uint32(2) + np.uint32(1)
         self.items, self.shingle = [], shingle
         self.owners: dict[int, dict[tuple[int, int], list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.tiny: dict[int, list[int]] = defaultdict(list)
         for item_id, text in items:
             found = np.unique(shingle_stream(split_words(text or ""), shingle, hashes))
             if not len(found):
                 continue
+            if len(found) <= 2:
+                for value in found.tolist():
+                    self.tiny[value].append(len(self.items))
+                self.items.append((item_id, found))
+                continue
             level = max(3, int(np.ceil(np.log2(len(found)))))
             least = (_short(found)[None, :] * self.factors[:, None]).min(axis=1)
             for k, value in enumerate(least.tolist()):
                 self.owners[level][k, value].append(len(self.items))
             self.items.append((item_id, found))
         self.owners = {level: dict(own) for level, own in self.owners.items()}
+        self.tiny_shingles = np.array(sorted(self.tiny), np.uint64)
         # One flag for the last digits of every minimum rules out most windows at once. The leading digits
         # would not do, as all minima are small.
         bits = min(30, max(16, int(np.ceil(np.log2(64 * functions * max(1, len(self.items)))))))
@@ -55,10 +63,14 @@ class ItemIndex:
             self.maybe[level][[value & int(self.mask) for _, value in own]] = True
 
     def candidates(self, stream: np.ndarray) -> set[int]:
-        """Items that share a minimum with a window of their size class."""
-        if not len(stream) or not self.items:
-            return set()
-        level, found = min(self.owners), set()
+        """Items that share a minimum with a window of their size class, and the smallest that share a shingle."""
+        found: set[int] = set()
+        if len(self.tiny_shingles):
+            for value in np.intersect1d(stream, self.tiny_shingles).tolist():
+                found.update(self.tiny[value])
+        if not len(stream) or not self.owners:
+            return found
+        level = min(self.owners)
         parts = []
         for at in range(0, len(stream), _CHUNK):
             part = _short(stream[at : at + _CHUNK])
