@@ -39,9 +39,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    """Documents that hold no benchmark item. Rows are told apart by id and text, as ids may be missing or repeated."""
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    leaks = decontaminate.find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="key")
+    return keyed.join(leaks.select("key").distinct(), "key", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

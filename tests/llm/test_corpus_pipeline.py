@@ -16,3 +16,12 @@ def test_documents_stay_without_any_label(spark):
 def test_documents_stay_whatever_their_label_is_called(spark):
     docs = spark.createDataFrame([(1, "some words", "und", None, None), (2, "12", "und", None, None)], SCHEMA)
     assert [row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_benchmark_items_go_from_rows_without_an_id_of_their_own(spark, tmp_path):
+    item = "one made up question of seven words"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"before {item} after"), (None, "clean text without an id"), (7, item), (7, "clean text of a repeated id"), (8, None)]
+    docs = spark.createDataFrame([(*row, None, None, None) for row in rows], SCHEMA)
+    left = corpus_pipeline.without_benchmark_items(spark, docs, str(tmp_path)).collect()
+    assert {(row.doc_id, row.text) for row in left} == {rows[1], rows[3], rows[4]} and len(left) == 3
