@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import byte_bpe, decontaminate, exact_search, language_id, line_dedup, main_text, near_duplicates, token_counts, training_order, warc
+from logflow.llm import (
+    byte_bpe,
+    collocations,
+    decontaminate,
+    exact_search,
+    language_id,
+    line_dedup,
+    main_text,
+    near_duplicates,
+    token_counts,
+    tokenizer_quality,
+    training_order,
+    warc,
+    whitening,
+)
 from logflow.session import new_run_dir
 
 
@@ -93,3 +107,34 @@ def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 4 == 2
     model = language_id.fit(documents.filter(~held_out))
     return language_id.identify(documents.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_spans")
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding on the 32 leading principal components of all, every component scaled to unit variance."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, k=32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    rows = whitening.whiten(vectors, model).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def mine_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"))
+
+
+def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts of each document, and whether it is kept."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    judged = tokenizer_quality.judge(documents, _tokenizer("piece_bpe_32k.model"))
+    return judged.select("doc_id", *tokenizer_quality.COUNTS, "base_failed", "kept", *tokenizer_quality.SLACK)
