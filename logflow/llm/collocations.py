@@ -64,8 +64,10 @@ def _count_words(limit: int = 300_000):
     return run
 
 
-def word_key(lang: str, word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word, xxhash.xxh3_64_intdigest(lang)) >> 2
+def word_keys(lang: str, words: list[bytes]) -> np.ndarray:
+    """A whole number below 2^62 for each word of a language."""
+    seed = xxhash.xxh3_64_intdigest(lang)
+    return np.array([xxhash.xxh3_64_intdigest(word, seed) >> 2 for word in words], np.int64)
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -98,19 +100,19 @@ class Numbers:
 
 
 class WordNumbers(dict):
-    """The number of each word of one language, remembered until it holds ``limit`` words."""
+    """The number of each word of one language, remembered until it holds more than ``limit`` words."""
 
     def __init__(self, lang: str, numbers: Numbers, limit: int = 300_000):
         super().__init__({BREAK: -1})
         self.lang, self.numbers, self.limit = lang, numbers, limit
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > self.limit:
             self.clear()
             self[BREAK] = -1
-        value = int(self.numbers.of(np.array([word_key(self.lang, word)]))[0]) if word != BREAK else -1
-        self[word] = value
-        return value
+        new = list(set(words) - self.keys())
+        self.update(zip(new, self.numbers.of(word_keys(self.lang, new)).tolist(), strict=True))
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 def without_gaps(codes: np.ndarray) -> np.ndarray:
@@ -127,8 +129,7 @@ def _number_words(shared):
                 if lang not in known:
                     known = known if len(known) < 8 else {}
                     known[lang] = WordNumbers(lang, shared.value)
-                words = words_of(texts)
-                codes = without_gaps(np.fromiter(map(known[lang].__getitem__, words), np.int64, len(words)))
+                codes = without_gaps(known[lang].of(words_of(texts)))
                 yield pa.RecordBatch.from_arrays([pa.array([codes.tobytes()], pa.binary())], ["codes"])
 
     return run
@@ -202,8 +203,13 @@ def _with_keys(key):
     return run
 
 
-def _keys_of_words(batch: pa.RecordBatch) -> list[int]:
-    return [word_key(lang, word.encode()) for lang, word in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist(), strict=True)]
+def _keys_of_words(batch: pa.RecordBatch) -> np.ndarray:
+    keys = np.zeros(batch.num_rows, np.int64)
+    langs = np.array(batch.column("lang").to_pylist(), object)
+    words = np.array(batch.column("phrase").cast(pa.binary()).to_pylist(), object)
+    for lang in set(langs):
+        keys[langs == lang] = word_keys(lang, words[langs == lang])
+    return keys
 
 
 def _keys_of_pairs(batch: pa.RecordBatch) -> np.ndarray:

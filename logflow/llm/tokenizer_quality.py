@@ -9,6 +9,7 @@ short or repeat themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logflow.llm.common import read_bytes, schema_with, slices, stored, with_columns
-from logflow.llm.language_id import SCRIPTS, script_of
+from logflow.llm.language_id import SCRIPT_NAMES, SCRIPT_STARTS, SCRIPTS
 
 WHITE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
+SCRIPT_OF_RANGE = np.array([SCRIPTS.index(name) for name in SCRIPT_NAMES])
 INSIDE_CHARACTER = bytes(range(0x80, 0xC0))  # bytes of UTF-8 that start no character
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -30,7 +32,8 @@ SLACK = {"chars_per_token": 0.1, "byte_share": 0.1, "token_entropy": 0.1}
 
 def repeated_words(words: np.ndarray) -> int:
     """Words that lie in a run of three which the text holds twice or more, the first one included."""
-    if len(words) < 4:
+    hashes = np.sort((words[:-2] * 0x9E3779B1 + words[1:-1]) * 0x85EBCA6B + words[2:])
+    if not (hashes[1:] == hashes[:-1]).any():
         return 0
     pairs = np.unique(words[:-1] << 32 | words[1:], return_inverse=True)[1]
     _, places, counts = np.unique(pairs[:-1] << 32 | words[2:], return_inverse=True, return_counts=True)
@@ -59,8 +62,7 @@ class Words(dict):
     def forget(self) -> None:
         self.clear()
         self.new: list[str] = []
-        self.tokens: list[np.ndarray] = []
-        self.scripts: list[int] = []
+        self.tokens, self.starts, self.scripts = np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
@@ -68,35 +70,51 @@ class Words(dict):
         return number
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        if self.new:
-            self.tokens += [np.array(ids, np.int64) for ids in self.pieces.encode(self.new, num_threads=1)]
-            self.scripts += [script_of(word) for word in self.new]
-            self.new = []
-        return numbers
-
-
-def measure_text(data: bytes, table: Words) -> tuple:
-    """The counts of a text and, unless it has no word, its measures and main script."""
-    words = data.split()
-    numbers = table.numbers(words)
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+    def encode_new(self) -> None:
+        """Encode the words met since the last call, all at once."""
+        if not self.new:
+            return
+        encoded = self.pieces.encode(self.new, num_threads=1)
+        ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        self.tokens = np.append(self.tokens, np.fromiter(chain.from_iterable(encoded), np.int64, ends[-1]))
+        self.starts = np.append(self.starts, self.starts[-1] + ends)
+        ranges = np.searchsorted(SCRIPT_STARTS, [ord(word[0]) for word in self.new], side="right") - 1
+        self.scripts = np.append(self.scripts, SCRIPT_OF_RANGE[ranges])
+        self.new = []
+
+    def tokens_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The tokens of all these words in order."""
+        lengths = self.starts[numbers + 1] - self.starts[numbers]
+        ends = np.cumsum(lengths)
+        return self.tokens[np.arange(ends[-1]) + np.repeat(self.starts[numbers] - ends + lengths, lengths)]
+
+
+def count_text(data: bytes, table: Words) -> tuple[np.ndarray, tuple]:
+    """The words of a text by number, and its counts."""
+    numbers = table.numbers(data.split())
     chars = len(data.translate(None, WHITE + INSIDE_CHARACTER))
-    counts = len(words), chars, len(data) - len(data.translate(None, SYMBOLS)), repeated_lines(data), repeated_words(numbers)
-    if not words:
-        return *counts, None, None, None, None
-    listed = numbers.tolist()
-    tokens = np.concatenate([table.tokens[number] for number in listed])
+    symbols = len(data) - len(data.translate(None, SYMBOLS))
+    return numbers, (len(numbers), chars, symbols, repeated_lines(data), repeated_words(numbers))
+
+
+def measure_text(numbers: np.ndarray, chars: int, table: Words) -> tuple:
+    """The measures of a text and its main script; nulls for one without words."""
+    if not len(numbers):
+        return None, None, None, None
+    tokens = table.tokens_of(numbers)
     shares = np.bincount(tokens)
     shares = shares[shares > 0] / len(tokens)
-    script = SCRIPTS[np.bincount([table.scripts[number] for number in listed]).argmax()]
-    return *counts, chars / len(tokens), float(table.is_byte[tokens].mean()), float(-(shares * np.log2(shares)).sum()), script
+    script = SCRIPTS[np.bincount(table.scripts[numbers]).argmax()]
+    return chars / len(tokens), float(table.is_byte[tokens].mean()), float(-(shares * np.log2(shares)).sum()), script
 
 
-def measure(docs: DataFrame, vocabulary: str, text_col: str = "text", limit: int = 200_000) -> DataFrame:
+def measure(docs: DataFrame, vocabulary: str, text_col: str = "text", limit: int = 400_000) -> DataFrame:
     """All columns but the text, with the counts and measures of each document's whole text.
 
     ``vocabulary`` is the path of a sentencepiece model. Words end at ASCII white space and are encoded
-    one by one, each distinct one once until a task knows ``limit`` of them. A null text is empty; a text
+    one by one; a task remembers the tokens of a word until it knows more than ``limit`` words. A null text is empty; a text
     without words has null measures. Columns that have these names already are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_bytes(docs.sparkSession, vocabulary))
@@ -107,11 +125,11 @@ def measure(docs: DataFrame, vocabulary: str, text_col: str = "text", limit: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Words(shared.value)
         for batch in slices(batches, text_col):
-            rows = []
-            for text in batch.column(text_col).cast(pa.binary()).to_pylist():
-                rows.append(measure_text(text or b"", table))
-                if len(table) > limit:
-                    table.forget()
+            counted = [count_text(text or b"", table) for text in batch.column(text_col).cast(pa.binary()).to_pylist()]
+            table.encode_new()
+            rows = [counts + measure_text(numbers, counts[1], table) for numbers, counts in counted]
+            if len(table) > limit:
+                table.forget()
             columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)]
             yield with_columns(batch.drop_columns([text_col]), **dict(zip([*COUNTS, *SLACK, "script"], columns, strict=True)))
 
