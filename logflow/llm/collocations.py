@@ -28,6 +28,8 @@ NUMBERED = 2**31  # numbers by frequency lie below
 BY_KEY = 2**62  # bit of phrases that go by their key
 TILE = 10  # a tile holds 2^10 by 2^10 pairs
 CROWDED = 2**16  # pairs that make counting a whole tile worth while
+CODEC = "zstd"  # Spark hands thousands of rows to a task at once, so rows are kept small
+SLICE = 2_000_000  # bytes of text that a task splits at once
 
 
 def words_of(texts: list[bytes]) -> list[bytes]:
@@ -42,7 +44,7 @@ def texts_by_language(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
     return texts
 
 
-def _count_words(limit: int = 300_000):
+def _count_words(limit: int = 200_000):
     """Partial counts of words per language; a null word stands for all of them."""
 
     def found(lang: str, counts: Counter) -> pa.RecordBatch:
@@ -53,7 +55,7 @@ def _count_words(limit: int = 300_000):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             for lang, texts in texts_by_language(batch).items():
                 counts.setdefault(lang, Counter()).update(words_of(texts))
             if sum(map(len, counts.values())) > limit:
@@ -102,7 +104,7 @@ class Numbers:
 class WordNumbers(dict):
     """The number of each word of one language, remembered until it holds more than ``limit`` words."""
 
-    def __init__(self, lang: str, numbers: Numbers, limit: int = 300_000):
+    def __init__(self, lang: str, numbers: Numbers, limit: int = 200_000):
         super().__init__({BREAK: -1})
         self.lang, self.numbers, self.limit = lang, numbers, limit
 
@@ -115,22 +117,24 @@ class WordNumbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def without_gaps(codes: np.ndarray) -> np.ndarray:
-    """Runs of -1 cut to a single one, which still keeps their neighbours apart."""
-    dead = codes < 0
-    return codes[~(dead & np.append(False, dead[:-1]))]
+def neighbours(codes: np.ndarray) -> np.ndarray:
+    """Only the phrases of interest next to another one, with a single -1 between those that lay apart."""
+    live = np.concatenate([[False], codes >= 0, [False]])
+    kept = live[1:-1] & (live[:-2] | live[2:])
+    return np.where(kept, codes, -1)[kept | np.append(True, kept[:-1])]
 
 
 def _number_words(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, WordNumbers] = {}
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             for lang, texts in texts_by_language(batch).items():
                 if lang not in known:
                     known = known if len(known) < 8 else {}
                     known[lang] = WordNumbers(lang, shared.value)
-                codes = without_gaps(known[lang].of(words_of(texts)))
-                yield pa.RecordBatch.from_arrays([pa.array([codes.tobytes()], pa.binary())], ["codes"])
+                codes = neighbours(known[lang].of(words_of(texts)))
+                packed = pa.compress(codes, CODEC, asbytes=True)
+                yield pa.RecordBatch.from_arrays([pa.array([codes.nbytes]), pa.array([packed], pa.binary())], ["size", "codes"])
 
     return run
 
@@ -146,7 +150,7 @@ def longer(codes: np.ndarray, numbers: Numbers) -> np.ndarray:
     both, left, right = pair_up(codes)
     out = np.full(len(both), -1)
     out[both] = numbers.of(pair_keys(left, right))
-    return without_gaps(out)
+    return neighbours(out)
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -170,7 +174,7 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarra
     yield names[cells // len(names)], names[cells % len(names)], counts
 
 
-def _count_phrases(shared: list, block: int = 2_000_000):
+def _count_phrases(shared: list, block: int = 500_000):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
 
@@ -179,8 +183,8 @@ def _count_phrases(shared: list, block: int = 2_000_000):
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["left", "right", "a"])
 
         for batch in batches:
-            for value in batch.column("codes"):
-                codes = np.frombuffer(value.as_buffer(), np.int64)
+            for nbytes, packed in zip(batch.column("size").to_pylist(), batch.column("codes"), strict=True):
+                codes = np.frombuffer(pa.decompress(packed.as_buffer(), nbytes, CODEC), np.int64)
                 for numbers in shared:
                     codes = longer(codes, numbers.value)
                 _, left, right = pair_up(codes)
@@ -248,10 +252,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, table:
         top = last.orderBy(F.desc("a"), "key").limit(table).select("key").toArrow()
         shared.append(context.broadcast(Numbers(top.column("key").to_numpy(), last.count() <= table)))
         if streams is None:
-            streams = stored(texts.mapInArrow(_number_words(shared[0]), "codes binary"), "numbered")
+            streams = stored(texts.mapInArrow(_number_words(shared[0]), "size long, codes binary"), "numbered")
         counted = streams.mapInArrow(_count_phrases(shared[1:]), "left long, right long, a long")
         pairs = counted.groupBy("left", "right").agg(F.sum("a").alias("a")).filter(F.col("a") >= least)
-        parts = _with_numbers(last, shared[-1])
+        parts = stored(_with_numbers(last, shared[-1]), "parts")
         heads = parts.select(F.col("number").alias("left"), "lang", F.col("phrase").alias("head"))
         tails = parts.select(F.col("number").alias("right"), F.col("phrase").alias("tail"))
         named = pairs.mapInArrow(_with_keys(_keys_of_pairs), "left long, right long, a long, key long").join(heads, "left").join(tails, "right")
