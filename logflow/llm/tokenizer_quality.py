@@ -159,7 +159,9 @@ def judge(
     measured = stored(measure(docs, vocabulary, text_col).withColumn("base_failed", base), "measured")
     measured = measured.withColumn("_group", F.coalesce("_label", "script", F.lit(""))).withColumn("_length", F.floor(F.log2(F.col("n_words") + 1)))
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 10_000).alias(f"_{name}") for name in SLACK]
-    bands = measured.filter("not base_failed").groupBy("_group", "_length").agg(F.count(F.lit(1)).alias("_documents"), *quartiles)
+    bands = stored(measured.filter("not base_failed").groupBy("_group", "_length").agg(F.count(F.lit(1)).alias("_documents"), *quartiles), "bands")
+    if bands.count() <= 100_000:  # one language may hold most documents, so they shouldn't be dealt by it
+        bands = F.broadcast(bands)
     outside = F.lit(False)
     for name, slack in SLACK.items():
         low, middle, high = (F.col(f"_{name}")[at] for at in range(3))
