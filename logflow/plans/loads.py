@@ -27,7 +27,7 @@ from logflow.sinks.tables import (
     read_rejects,
     read_table,
 )
-from logflow.functions.payload import decode_text
+from logflow.streaming.ingest import raw_rows
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -375,14 +375,7 @@ def raw_archive_tap(spark: SparkSession, data_dir: str, topics: list[str] | None
     msgs = deliveries_at(spark, data_dir)
     if topics is not None:
         msgs = msgs.where(F.col("topic").isin(topics))
-    raw = msgs.select(
-        "topic",
-        "partition",
-        "offset",
-        decode_text(F.col("key")).alias("key"),
-        decode_text(F.col("value")).alias("value"),
-        "timestamp",
-    )
+    raw = raw_rows(msgs)
     path = f"{new_run_dir(spark, 'raw-archive')}/raw"
     append(raw, path, ["topic"])
     return read_table(spark, path, raw.schema).select(*raw.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from logflow.operators.routing import RouteSet
 from logflow.plans.common import deliveries_at, prepare, routes_at
 from logflow.session import new_run_dir, work_root
-from logflow.sinks.tables import TableLayout, path_exists, read_table
+from logflow.sinks.tables import TableLayout, path_exists, read_line, read_table, write_line
 from logflow.sources.archive import table_path
 
 # Ledger columns kept for reports: broker time and, for accepted deliveries, c_time and c_date.
@@ -61,41 +61,19 @@ def archive_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
 
 
-def _read_pointer(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return line.strip() if line else None
-
-
-def _write_pointer(spark: SparkSession, path: str, target: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(target.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def stored_layout(spark: SparkSession, data_dir: str) -> TableLayout:
     """The route tables, rejects and ledger of the archive, loading them on first use."""
     from logflow.plans.loads import backfill
 
     prepare(spark)
     pointer = f"{work_root(spark)}/logflow-tables/{archive_fingerprint(spark, data_dir)}.current"
-    current = _read_pointer(spark, pointer)
+    current = read_line(spark, pointer)
     if current and path_exists(spark, f"{current}/_ledger"):
         return TableLayout(current)
     layout = TableLayout(new_run_dir(spark, "tables"))
     backfill(spark, deliveries_at(spark, data_dir), routes_at(spark, data_dir), layout, ledger_extra=LEDGER_DETAIL)
     # Written last: a load that failed part-way is never used.
-    _write_pointer(spark, pointer, layout.root)
+    write_line(spark, pointer, layout.root)
     return layout
 
 

@@ -114,6 +114,8 @@ def write_routed(
         rows = routed.rejects().where(F.col("topic") == topic).drop("topic")
         append(rows, layout.rejects_of(topic))
     if ledger:
+        if before_write and counts.topics:
+            before_write("_ledger")
         for topic in counts.topics:
             rows = routed.outcomes(ledger_extra).where(F.col("topic") == topic).drop("topic")
             append(rows, layout.ledger_of(topic))
@@ -181,6 +183,8 @@ def write_routed_once(
         rows = routed.rejects().where(F.col("topic") == topic).drop("topic").withColumn(BATCH_COLUMN, F.lit(batch_id))
         overwrite_partitions(rows, layout.rejects_of(topic), [BATCH_COLUMN])
     if ledger:
+        if before_write and counts.topics:
+            before_write("_ledger")
         for topic in counts.topics:
             rows = routed.outcomes().where(F.col("topic") == topic).drop("topic").withColumn(BATCH_COLUMN, F.lit(batch_id))
             overwrite_partitions(rows, layout.ledger_of(topic), [BATCH_COLUMN])

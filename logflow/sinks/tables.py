@@ -40,6 +40,30 @@ def delete_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def read_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small text file, or None where there is no such file."""
+    jvm = spark.sparkContext._jvm
+    if not path_exists(spark, path):
+        return None
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return line.strip() if line else None
+
+
+def write_line(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def append(
     df: DataFrame,
     path: str,
@@ -118,6 +142,14 @@ class TableLayout:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
+    @property
+    def raw(self) -> str:
+        """Every delivery as decoded text, partitioned by topic and the batch that archived it."""
+        return f"{self.root}/_raw"
+
+    def status_of(self, topic: str) -> str:
+        return f"{self.root}/_status/{topic}.json"
+
     @property
     def positions(self) -> str:
         return f"{self.root}/_positions"

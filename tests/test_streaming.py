@@ -189,3 +189,106 @@ def test_watermark_reports_what_it_dropped(spark, newest_first):
 def test_each_broker_query_subscribes_to_its_topic():
     options = kafka_stream_options("broker:9092", ["a"], starting_offsets="earliest", max_offsets_per_trigger=10)
     assert options["subscribe"] == "a" and options["startingOffsets"] == "earliest" and options["maxOffsetsPerTrigger"] == "10"
+
+
+REPLAY = ["online_requests", "debug_tap_a"]
+
+
+def test_a_new_checkpoint_adds_to_the_tables_of_an_earlier_one(spark, small_dir, tmp_path):
+    from dataclasses import dataclass
+
+    from logflow.session import new_run_dir
+    from logflow.sinks.tables import TableLayout
+    from logflow.sources.archive import stream_messages
+    from logflow.streaming.ingest import IngestOptions, run_ingest
+
+    @dataclass(frozen=True)
+    class OwnCheckpoint(TableLayout):
+        run: int = 0
+
+        def checkpoint(self, name: str) -> str:
+            return f"{self.root}/_checkpoints-{self.run}/{name}"
+
+    once = pq.read_table(f"{small_dir}/topic_messages.parquet").to_pandas().drop_duplicates(["topic", "partition", "offset"])
+    rows = once[once["topic"] == "online_requests"]
+    root = new_run_dir(spark, "two-checkpoints")
+    routes = routes_from_spec(read_route_fields(spark, small_dir)).restrict(REPLAY)
+    for run, part in enumerate((rows[:37], rows[37:74])):
+        folder = tmp_path / f"part-{run}"
+        folder.mkdir()
+        spark.createDataFrame(part, read_messages(spark, small_dir).schema).write.mode("overwrite").parquet(str(folder))
+        status = run_ingest(
+            spark, lambda topic, f=str(folder): stream_messages(spark, f), routes, OwnCheckpoint(root, run), ["online_requests"], IngestOptions(replay_safe=True)
+        )
+        assert status["online_requests"].state == "completed"
+    assert loads.read_ledger(spark, TableLayout(root)).count() == 74
+
+
+def test_a_user_table_is_single_after_a_failure_and_a_restart(spark, small_dir):
+    from logflow.session import new_run_dir
+    from logflow.sinks.tables import TableLayout
+    from logflow.sources.archive import stream_messages
+    from logflow.streaming.ingest import IngestOptions, TransformRoute, run_ingest
+
+    tables = [TransformRoute(name, "debug_tap_a", lambda df: df.select("partition", "offset")) for name in ("first", "second")]
+    layout, options = TableLayout(new_run_dir(spark, "user-table")), IngestOptions(custom_routes=tables, replay_safe=True)
+    routes = routes_from_spec(read_route_fields(spark, small_dir)).restrict(["debug_tap_a"])
+    failed = []
+
+    def fail_at_second(topic, table, batch_id):
+        if table == "second" and not failed:
+            failed.append(table)
+            raise RuntimeError("failure made up for the test")
+
+    states = [
+        run_ingest(spark, lambda topic: stream_messages(spark, small_dir), routes, layout, ["debug_tap_a"], options, hook)["debug_tap_a"].state
+        for hook in (fail_at_second, None)
+    ]
+    assert states == ["failed", "completed"]
+    positions = read_messages(spark, small_dir).where("topic = 'debug_tap_a'").select("partition", "offset").distinct().count()
+    assert [spark.read.orc(layout.table(name)).count() for name in ("first", "second")] == [positions, positions]
+
+
+def test_a_failure_is_reported_while_other_topics_run(spark, small_dir):
+    import time
+
+    from logflow.session import new_run_dir
+    from logflow.sinks.tables import TableLayout
+    from logflow.sources.archive import stream_messages
+    from logflow.streaming.ingest import run_ingest
+    from logflow.streaming.monitor import IngestMonitor, read_status
+
+    layout = TableLayout(new_run_dir(spark, "live"))
+    routes = routes_from_spec(read_route_fields(spark, small_dir)).restrict(REPLAY)
+    seen = []
+
+    def before_write(topic, table, batch_id):
+        if topic == "online_requests":
+            raise RuntimeError("failure made up for the test")
+        for _ in range(200):  # the other topic waits here until the failure is reported
+            state = {row.topic: row.status for row in read_status(spark, layout).collect()}
+            if state.get("online_requests") == "failed":
+                seen.append(state[topic])
+                return
+            time.sleep(0.2)
+
+    monitor = IngestMonitor(spark, layout)
+    spark.streams.addListener(monitor)
+    run_ingest(spark, lambda topic: stream_messages(spark, small_dir), routes, layout, REPLAY, before_write=before_write, monitor=monitor)
+    monitor.wait()
+    spark.streams.removeListener(monitor)
+    assert seen == ["running"]
+
+
+def test_status_report_accounts_for_every_delivery(spark, small_dir):
+    report = {row.topic: row for row in streams.ingest_status_report(spark, small_dir, topics=[*REPLAY, "no_such_topic"]).collect()}
+    total = {row.topic: row["count"] for row in read_messages(spark, small_dir).groupBy("topic").count().collect()}
+    assert (report["debug_tap_a"].status, report["debug_tap_a"].loaded, report["debug_tap_a"].pending) == ("completed", total["debug_tap_a"], 0)
+    assert (report["online_requests"].status, report["online_requests"].loaded, report["online_requests"].pending) == ("failed", 0, total["online_requests"])
+    assert "injected write failure" in report["online_requests"].error and report["debug_tap_a"].error is None
+    assert (report["no_such_topic"].status, report["no_such_topic"].loaded, report["no_such_topic"].pending) == ("completed", 0, 0)
+
+
+def test_continuous_archive_equals_the_batch_archive(spark, small_dir, newest_first):
+    assert _bag(streams.continuous_raw_archive(spark, small_dir)) == _bag(loads.raw_archive_tap(spark, small_dir))
+    assert _bag(streams.continuous_raw_archive(spark, newest_first, max_files_per_trigger=1)) == _bag(loads.raw_archive_tap(spark, newest_first))
