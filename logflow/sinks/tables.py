@@ -40,6 +40,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def file_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files and folders directly in ``folder``; none where it doesn't exist."""
+    if not path_exists(spark, folder):
+        return set()
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return {status.getPath().getName() for status in found}
+
+
 def read_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a small text file, or None where there is no such file."""
     jvm = spark.sparkContext._jvm
