@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logflow.operators import archive_ops as A
 from logflow.operators import offsets as O
+from logflow.operators.retries import collapse_retries
 from logflow.plans.common import messages_at, prepare
 
 ACTIVITY_TOPICS = ["learning_events", "online_requests"]
@@ -30,6 +31,12 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.duplicate_deliveries(messages_at(spark, data_dir))
 
 
+def collapse_producer_retries(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
+    """Messages without those that a producer sent again within a minute; the first record stands for all."""
+    prepare(spark)
+    return collapse_retries(messages_at(spark, data_dir), window_seconds)
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset ranges missing inside each partition's archived span."""
     prepare(spark)
@@ -170,3 +177,17 @@ s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_key ORDER BY "timestamp
 SELECT user_key, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS deliveries
 FROM s GROUP BY user_key, sid
 """
+
+COLLAPSE_PRODUCER_RETRIES_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM topic_messages),
+w AS (SELECT *, lag("timestamp") OVER o AS prev FROM d WHERE value IS NOT NULL
+      WINDOW o AS (PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset")),
+r AS (SELECT *, sum(CASE WHEN prev IS NULL OR "timestamp" - prev > INTERVAL 60 SECOND THEN 1 ELSE 0 END) OVER (
+                  PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM w),
+f AS (SELECT *, row_number() OVER (PARTITION BY topic, key, value, run ORDER BY "timestamp", "partition", "offset") AS nth,
+             count(*) OVER (PARTITION BY topic, key, value, run) AS records FROM r)
+SELECT topic, "partition", "offset", key, value, "timestamp", records FROM f WHERE nth = 1
+UNION ALL
+SELECT topic, "partition", "offset", key, value, "timestamp", 1 FROM d WHERE value IS NULL
+"""

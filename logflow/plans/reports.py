@@ -1,7 +1,7 @@
 """Reports over the route tables: learning activity, request latency and service calls.
 
-Each job routes the archive (reading only the topic it needs) and aggregates the rows the route
-table receives; repeated deliveries count, as the stored tables keep them.
+Each job aggregates a route table of the stored load (see :mod:`logflow.plans.stored`); repeated
+deliveries count, as the stored tables keep them.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.operators import analytics as A
-from logflow.plans.stored import stored_rows
+from logflow.plans.stored import stored_layout, stored_rows
 
 # Route table column that identifies the user, per route table.
 USER_COLUMNS = {"request_logs": "user_id"}
@@ -93,13 +93,13 @@ def route_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """(route_name, c_date, user) of every stored row of the route tables that carry a user."""
     from logflow.plans.common import routes_at
 
-    routes = routes_at(spark, data_dir)
+    routes, layout = routes_at(spark, data_dir), stored_layout(spark, data_dir)
     parts = []
     for r in routes:
         if r.name in NO_USER_ROUTES:
             continue
         col = USER_COLUMNS.get(r.name, DEFAULT_USER_COLUMN)
-        rows = stored_rows(spark, data_dir, r.name, routes)
+        rows = stored_rows(spark, data_dir, r.name, routes, layout)
         user = F.col(col).cast("string")
         parts.append(rows.select(F.lit(r.name).alias("route_name"), "c_date", F.when(user != "", user).alias("user")))
     out = parts[0]

@@ -77,10 +77,15 @@ def stored_layout(spark: SparkSession, data_dir: str) -> TableLayout:
     return layout
 
 
-def stored_rows(spark: SparkSession, data_dir: str, route_name: str, routes: RouteSet | None = None) -> DataFrame:
-    """A route table as stored (empty when the route accepted nothing)."""
+def stored_rows(
+    spark: SparkSession, data_dir: str, route_name: str, routes: RouteSet | None = None, layout: TableLayout | None = None
+) -> DataFrame:
+    """A route table as stored (empty when the route accepted nothing).
+
+    A caller that reads several tables passes the ``layout`` it found once.
+    """
     routes = routes or routes_at(spark, data_dir)
-    layout = stored_layout(spark, data_dir)
+    layout = layout or stored_layout(spark, data_dir)
     route = routes.by_name(route_name)
     schema = route.output_schema()
     path = layout.table(route.table_name)

@@ -22,6 +22,7 @@ CASES = {
     "stalled_topics": (positions.stalled_topics, positions.STALLED_TOPICS_SQL),
     "batch_offset_ranges": (positions.batch_offset_ranges, positions.BATCH_OFFSET_RANGES_SQL),
     "advance_committed_offsets": (positions.advance_committed_offsets, positions.ADVANCE_COMMITTED_OFFSETS_SQL),
+    "collapse_producer_retries": (archive.collapse_producer_retries, archive.COLLAPSE_PRODUCER_RETRIES_SQL),
     "dedup_messages": (archive.dedup_messages, archive.DEDUP_MESSAGES_SQL),
     "duplicate_delivery_report": (archive.duplicate_delivery_report, archive.DUPLICATE_DELIVERY_REPORT_SQL),
     "offset_gap_audit": (archive.offset_gap_audit, archive.OFFSET_GAP_AUDIT_SQL),
