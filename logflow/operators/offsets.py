@@ -159,7 +159,8 @@ def lag_history(commits: DataFrame, bounds: DataFrame) -> DataFrame:
     """Every distinct commit with its lag behind the snapshot nearest in time (ties: the earlier one).
 
     Commits and snapshots of a partition are laid on one time line, so the nearest snapshots before and
-    after each commit are found without joining every pair.
+    after each commit are found without joining every pair. The line is cut into days, and what lies
+    beyond a day's edges comes from a summary of the other days, so no task holds a whole partition.
     """
     distinct = commits.select("group_id", *PART, "committed_at", "next_offset").distinct()
     snapshots = bounds.groupBy(*PART, "observed_at").agg(F.max(F.struct("latest_offset", "earliest_offset")).alias("range"))
@@ -167,10 +168,18 @@ def lag_history(commits: DataFrame, bounds: DataFrame) -> DataFrame:
     line = distinct.withColumn("at", F.col("committed_at")).unionByName(
         snapshots.select(*PART, F.col("observed_at").alias("at"), snapshot.alias("snapshot")), allowMissingColumns=True
     )
-    w = Window.partitionBy(*PART).orderBy("at")
-    before = F.last("snapshot", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.first("snapshot", ignorenulls=True).over(w.rangeBetween(Window.currentRow, Window.unboundedFollowing))
-    near = line.select("*", before.alias("before"), after.alias("after")).where(F.col("committed_at").isNotNull())
+    line = line.withColumn("day", F.date_trunc("day", "at"))
+
+    days = line.groupBy(*PART, "day").agg(F.min("snapshot").alias("first"), F.max("snapshot").alias("last"))
+    earlier = Window.partitionBy(*PART).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*PART).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    edges = days.select(*PART, "day", F.last("last", True).over(earlier).alias("earlier"), F.last("first", True).over(later).alias("later"))
+
+    up = Window.partitionBy(*PART, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    down = Window.partitionBy(*PART, "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    near = line.select("*", F.last("snapshot", True).over(up).alias("_before"), F.last("snapshot", True).over(down).alias("_after"))
+    near = near.where(F.col("committed_at").isNotNull()).join(edges, [*PART, "day"])
+    near = near.withColumn("before", F.coalesce("_before", "earlier")).withColumn("after", F.coalesce("_after", "later"))
     to_before = F.unix_micros("committed_at") - F.unix_micros("before.observed_at")
     to_after = F.unix_micros("after.observed_at") - F.unix_micros("committed_at")
     nearest = F.when(F.col("after").isNull() | (to_before <= to_after), F.col("before")).otherwise(F.col("after"))

@@ -39,8 +39,6 @@ BAD_TYPE_KEY = "bad_type_key"
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 
-# Largest route specification the compiler accepts; it is configuration, read once on the driver.
-
 
 @dataclass(frozen=True)
 class Field:
@@ -197,8 +195,8 @@ _EXPRESSIONS: dict = {}
 def cached_expressions(kind: str, routes: "RouteSet", build, *extra):
     from pyspark import SparkContext
 
-    sc = SparkContext._active_spark_context
-    key = (kind, id(sc), tuple(routes.routes), extra)
+    application = SparkContext._active_spark_context.applicationId
+    key = (kind, application, tuple(routes.routes), extra)
     if key not in _EXPRESSIONS:
         if len(_EXPRESSIONS) > 256:
             _EXPRESSIONS.clear()
@@ -609,15 +607,6 @@ class Routed:
         )
         return FanOut(self.df.select(*cols, *rows), self.routes, lead)
 
-    def persist(self, storage_level=None) -> "Routed":
-        from pyspark import StorageLevel
-
-        self.df = self.df.persist(storage_level or StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def unpersist(self) -> None:
-        self.df.unpersist()
-
 
 def route_messages(messages: DataFrame, routes: RouteSet, extra: list[str] | None = None) -> Routed:
     """Parse and judge deliveries under ``routes``; ``extra`` input columns are carried along."""
@@ -625,15 +614,6 @@ def route_messages(messages: DataFrame, routes: RouteSet, extra: list[str] | Non
     return Routed(judge(parse_messages(messages, routes, keep), routes), routes)
 
 
-def route_topic(messages: DataFrame, routes: RouteSet, topic: str) -> Routed:
-    """Judge the deliveries of one topic only; the topic filter reaches the file scan.
-
-    Every route of the topic still judges each delivery, so outcomes equal those of full routing.
-    """
-    same_topic = RouteSet([r for r in routes if r.topic == topic])
-    return route_messages(messages.where(F.col("topic") == topic), same_topic)
-
-
 def competitors(routes: RouteSet, route_name: str) -> RouteSet:
     """The route plus every route that can take the same deliveries (same topic, same or no type)."""
     route = routes.by_name(route_name)
@@ -685,12 +665,3 @@ class FanOut:
 
     def where(self, condition: Column) -> "FanOut":
         return FanOut(self.df.where(condition), self.routes, self.lead)
-
-    def persist(self, storage_level=None) -> "FanOut":
-        from pyspark import StorageLevel
-
-        self.df = self.df.persist(storage_level or StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def unpersist(self) -> None:
-        self.df.unpersist()

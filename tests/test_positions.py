@@ -83,3 +83,23 @@ def test_lag_history_takes_the_nearest_snapshot(spark):
     rows = {(r.topic, r.committed_at): (r.observed_at, r.lag, r.expired) for r in got.collect()}
     assert got.count() == 3
     assert rows == {("t", at(10)): (at(5), 15, True), ("t", at(31)): (at(30), -10, False), ("u", at(1)): (None, None, None)}
+
+
+def test_lag_history_over_many_days_equals_brute_force(spark):
+    import random
+    from datetime import timedelta
+
+    rng, start = random.Random(6), datetime(2026, 1, 1)
+    moment = lambda: start + timedelta(hours=rng.randint(0, 400))
+    commits = {("g", "t", rng.randint(0, 1), rng.randint(0, 50), moment()) for _ in range(120)}
+    bounds = [("t", rng.randint(0, 1), rng.randint(0, 9), rng.randint(10, 60), moment()) for _ in range(12)]
+    want = set()
+    for group, topic, partition, offset, at in commits:
+        own = [bound for bound in bounds if bound[1] == partition]
+        _, _, low, high, seen = min(own, key=lambda b: (abs(b[4] - at), b[4], -b[3], -b[2]))
+        want.add((group, topic, partition, at, offset, seen, high - offset, offset < low))
+    got = O.lag_history(
+        spark.createDataFrame(list(commits), "group_id string, topic string, partition int, next_offset long, committed_at timestamp"),
+        spark.createDataFrame(bounds, "topic string, partition int, earliest_offset long, latest_offset long, observed_at timestamp"),
+    )
+    assert {tuple(row) for row in got.collect()} == want
