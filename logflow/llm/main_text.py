@@ -27,7 +27,7 @@ INLINE = {
 }
 # Elements that never hold article text.
 DROPPED = {
-    "aside", "audio", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "input", "menu", "nav", "noscript", "object",
+    "aside", "audio", "button", "canvas", "dialog", "footer", "head", "iframe", "input", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "video",
 }
 # Words in a class, id or role that mark menus, notices, adverts, sidebars and reader comments.
@@ -35,20 +35,26 @@ BOILERPLATE = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|discussion|disqus|footer|masthead|menu|modal"
     r"|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
+# Words that mark reader comments, also as the id of an article's own section.
+COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|replies|respond)(?![a-z])")
+# Elements that may stand in a page's head; any other one ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # Elements that pages mark their article with.
 MARKED = ("article", "main")
 # Blocks that belong to the text beside them, however short.
-PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE = HEADINGS | {"p"}
 # A start tag of the first kind ends an open element of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "select", "article", "section", "main", "div", "body"}
 
 
 class Node:
-    __slots__ = ("children", "junk", "links", "parent", "score", "size", "tag")
+    __slots__ = ("children", "doubt", "junk", "links", "marked", "parent", "score", "size", "tag", "title")
 
-    def __init__(self, tag: str, parent: Node | None, junk: bool = False):
-        self.tag, self.parent, self.junk = tag, parent, junk
+    def __init__(self, tag: str, parent: Node | None, junk: bool = False, doubt: str = ""):
+        self.tag, self.parent, self.junk, self.doubt = tag, parent, junk, doubt
+        self.marked, self.title = tag in MARKED, tag == "h1"
         self.children: list[Node | str] = []
         self.score, self.size, self.links = 0.0, 0, 0
 
@@ -59,6 +65,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.nodes: list[Node] = []
 
     def _close(self, tags: set[str], scopes: set[str]) -> None:
         node = self.at
@@ -69,21 +76,57 @@ class TreeBuilder(HTMLParser):
             node = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.at.tag == "head" and tag not in IN_HEAD:
+            self.at = self.at.parent or self.root
         if tag in ("html", "body"):
             return
         if tag not in INLINE:
             self._close({"p"}, SCOPES)
         if tag in CLOSES:
             self._close(CLOSES[tag], SCOPES)
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        hidden = any(name == "hidden" for name, _ in attrs)
         inside = self._inside_article()
-        junk = tag in DROPPED or hidden or (tag == "header" and not inside) or bool(marks and tag not in MARKED and BOILERPLATE.search(marks))
-        node = Node(tag, self.at, junk)
+        junk = tag in DROPPED or any(name == "hidden" for name, _ in attrs) or (tag == "header" and not inside)
+        node = Node(tag, self.at, junk, "" if junk else self._doubt(tag, attrs, inside))
+        self.nodes.append(node)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
 
+    @staticmethod
+    def _doubt(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> str:
+        """Why an element may be no part of the article: ``comments``, ``form`` or ``mark``; else empty."""
+        if tag in MARKED or tag in HEADINGS:
+            return ""
+        values = {name: (value or "").lower() for name, value in attrs if name in ("class", "id", "role")}
+        marks = " ".join(values.values())
+        if marks and COMMENTS.search(marks):
+            return "comments"
+        if tag == "form":
+            return "form"
+        if inside:  # the sections of an article are named after what they say
+            marks = " ".join(value for name, value in values.items() if name != "id")
+        return "mark" if marks and BOILERPLATE.search(marks) else ""
+
+    def settle(self) -> None:
+        """Drop the doubtful elements, but for those that hold most of the page's text and so the article.
+
+        Comments can be longer than what they comment on, so they need the page's title too, and a form
+        needs a title or a marked article.
+        """
+        for node in reversed(self.nodes):  # children come after their parents
+            node.size += sum(len(child) for child in node.children if isinstance(child, str))
+            if not node.junk:
+                node.parent.size += node.size
+                node.parent.marked |= node.marked
+                node.parent.title |= node.title
+        total = self.root.size + sum(len(child) for child in self.root.children if isinstance(child, str))
+        for node in self.nodes:
+            if node.doubt:
+                most = 2 * node.size >= total
+                node.junk = not (most and (node.doubt == "mark" or node.title or (node.doubt == "form" and node.marked)))
+            node.size = 0
+        self.root.size = 0
+
     def _inside_article(self) -> bool:
         node = self.at
         while node is not None:
@@ -146,6 +189,7 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    builder.settle()
     blocks = blocks_of(builder.root)
     scored: dict[int, Node] = {}
     for node, text, links in blocks:

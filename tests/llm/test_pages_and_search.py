@@ -77,6 +77,33 @@ def test_main_text_keeps_paragraphs_beside_a_long_list():
     assert lines[:2] == ["Title", PLAIN] and lines[-1] == "The end." and len(lines) == 63
 
 
+BODY = f"<h1>Title</h1>{LONG}<p>More, of the same.</p>"
+SIDE = "<div class='sidebar'><p>Other pages, of no interest here, with some text.</p></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><head><title>t</title><body><article>{BODY}</article></body></html>",
+        f"<html><head><title>t</title><article>{BODY}</article></html>",
+        f"<body><div class='content-sidebar-wrap'><article>{BODY}</article>{SIDE}</div></body>",
+        f"<body><div class='page has-sidebar'><div>{BODY}</div>{SIDE}</div></body>",
+        f"<body><form action='/'><div>{BODY}</div><input name='q'></form></body>",
+        f"<body><form action='/'><article>{BODY}</article></form>{SIDE}</body>",
+        f"<body><div>{BODY}</div>{SIDE}</body>",
+        f"<body><article>{BODY}</article><div class='comments'>{LONG * 9}</div></body>",
+    ],
+)
+def test_main_text_of_common_layouts(page):
+    assert main_text.main_text(page) == main_text.main_text(f"<article>{BODY}</article>") != ""
+
+
+def test_main_text_keeps_sections_named_after_their_subject():
+    sections = f"<h2 id='related-work'>Related work</h2>{LONG}<section id='discussion'><h2>Discussion</h2>{LONG}</section>"
+    lines = main_text.main_text(f"<article><h1>Title</h1>{sections}<div id='comments'>{LONG}</div></article>").split("\n")
+    assert lines[:2] == ["Title", "Related work"] and "Discussion" in lines and len(lines) == 5
+
+
 def test_main_text_of_a_table(spark):
     pages = spark.createDataFrame([(1, None, f"<article>{ARTICLE}</article>", 5), (1, "u", None, 5)], "page_id long, url string, html string, text long")
     rows = main_text.extract_main_text(pages).collect()
