@@ -107,14 +107,16 @@ def _count_ngrams(buckets: int):
 def fit(labelled: DataFrame, rows: int = 20_000, buckets: int = 32_768, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Learn n-gram scores from labelled texts; ``rows`` bounds, on average, how many are read.
 
-    Rows without a text or a label are left out. A script belongs to a language if at least one in a
+    Each language gives an equal part of them, or all that it has. Rows without a text or a label are left out. A script belongs to a language if at least one in a
     hundred of the language's words is written in it; a script that no language uses leaves all open.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter(
         "text is not null and lang is not null"
     )
-    share = min(1.0, rows / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The scores of every language come to the driver below, so a row for each may go to all tasks.
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    share = rows / (F.col("size") * max(1, sizes.count()))
+    chosen = known.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(2**53)) < share * 2**53).select("text", "lang")
     counts = chosen.mapInArrow(_count_ngrams(buckets), "lang string, bucket long, n double")
     table = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())

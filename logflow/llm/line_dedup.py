@@ -61,6 +61,10 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from last
 
 
+# The bitmap's name beside a document's own columns.
+_BITMAP = "_lines_to_keep"
+
+
 def _keep_bitmap(dropped: np.ndarray) -> bytes:
     """One bit for each line up to the last dropped one, filled up with set bits to whole bytes."""
     keep = np.ones(int(dropped.max()) // 8 * 8 + 8, bool)
@@ -78,7 +82,7 @@ def _apply(text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             texts, counts, drops = [], [], []
-            for text, bitmap in zip(texts_of(batch.column(text_col)), batch.column("keep").to_pylist(), strict=True):
+            for text, bitmap in zip(texts_of(batch.column(text_col)), batch.column(_BITMAP).to_pylist(), strict=True):
                 lines = text.split("\n")
                 gone = set()
                 if bitmap is not None:
@@ -88,7 +92,7 @@ def _apply(text_col: str):
                 counts.append(len(lines))
                 drops.append(len(gone))
             yield with_columns(
-                batch.drop_columns(["keep"]), kept_text=pa.array(texts, pa.string()), n_lines=pa.array(counts, pa.int64()), n_dropped=pa.array(drops, pa.int64())
+                batch.drop_columns([_BITMAP]), kept_text=pa.array(texts, pa.string()), n_lines=pa.array(counts, pa.int64()), n_dropped=pa.array(drops, pa.int64())
             )
 
     return run
@@ -132,7 +136,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, id_col: str = "doc_id", te
     the new names already are replaced.
     """
     maps = keep_bitmaps(docs, min_chars, id_col, text_col)
-    own = docs.drop("keep", "kept_text", "n_lines", "n_dropped")
+    own = docs.drop("kept_text", "n_lines", "n_dropped")
     doc, text_hash = _keys(id_col, text_col)
-    joined = own.join(maps, (doc == maps["doc"]) & (text_hash == maps["text_hash"]), "left").select(*(own[c] for c in own.columns), maps["keep"])
+    joined = own.join(maps, (doc == maps["doc"]) & (text_hash == maps["text_hash"]), "left").select(*(own[c] for c in own.columns), maps["keep"].alias(_BITMAP))
     return joined.mapInArrow(_apply(text_col), schema_with(own, "kept_text string, n_lines long, n_dropped long"))

@@ -185,3 +185,8 @@ def test_language_without_labels(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
     assert language_id.identify(docs, language_id.fit(docs)).first().lang_pred == "und"
     assert language_id.identify(docs.limit(0), language_id.fit(docs)).count() == 0
+
+
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    texts = [(f"the house and the river {at}", "en") for at in range(3000)] + [("das haus und der fluss", "de"), ("die straße und das wetter", "de")]
+    assert language_id.fit(spark.createDataFrame(texts, "text string, lang string"), rows=20).languages == ["de", "en"]
