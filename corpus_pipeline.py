@@ -33,9 +33,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates, and all others that have none."""
-    copies = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    """One document of each group of near duplicates, and all others that have none.
+
+    Rows are told apart by id and text, as ids may be missing or repeated; of equal rows one stays.
+    """
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    repeated = keyed.groupBy("key").count().filter("count > 1").select("key")
+    if not repeated.isEmpty():
+        once = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        keyed = keyed.join(repeated, "key", "left_anti").unionByName(once)
+    copies = near_duplicates.near_duplicates(keyed, id_col="key").filter("not kept").select("key")
+    return keyed.join(copies, "key", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
