@@ -8,9 +8,9 @@ alike documents instead of all pairs, so groups of copies cost as many links as
 Every link is then confirmed on the full shingle sets of both texts.
 
 Estimates err, and a crowded region is not compared as a whole, so links may still be missing. What
-is not connected by then is compared in full: all pairs of a region, whatever its size, that lie in
-different groups and seem alike enough are confirmed too. Large regions are cut into blocks, and each
-pair of blocks is a piece of work of its own.
+is not connected by then is compared in full: documents of a region, whatever its size, that lie in
+different groups and seem alike enough are compared by their shingle sets. Large regions are cut into
+pieces of work, and a piece hands on only the true links that connect its groups.
 """
 
 from __future__ import annotations
@@ -186,77 +186,155 @@ def _neighbours(forest: Forest):
     return run
 
 
-def unlinked_pairs(blocks: np.ndarray, groups: np.ndarray, counts: np.ndarray, sketches: np.ndarray, least: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows in different groups that agree in ``least`` values and differ little in size.
+def alike_enough(own: np.ndarray, others: list[np.ndarray], threshold: int) -> np.ndarray:
+    """Which of some sorted shingle sets, none of them empty, reach the threshold with ``own``."""
+    sizes = np.array([len(other) for other in others])
+    every = np.concatenate(others)
+    shared = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+    both = np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * both >= threshold * (len(own) + sizes - both)
 
-    Rows of one block are compared with each other if there is no second one, and else with those of
-    the other block only. One bit of each value rules out most pairs: bits of unlike values agree half
-    the time, and the margin of six standard errors keeps what chance might hide.
+
+def piece_links(
+    parts: np.ndarray, groups: np.ndarray, counts: np.ndarray, sketches: np.ndarray, forest: Forest, sets: list[np.ndarray] | None = None
+) -> list[tuple[int, int]]:
+    """Links that connect the rows of a piece as all its links between different groups would.
+
+    Rows of one part are compared with each other if there is no second one, and else with those of
+    the other part only. Without ``sets`` a link joins rows that seem alike; with them, rows whose sets
+    are, and the most promising pairs come first, as groups that are connected need no further check.
+    One bit of each value rules out most pairs: bits of unlike values agree half the time, and the
+    margin of six standard errors keeps what chance might hide.
     """
     values = sketches.shape[1]
     bits = np.packbits(sketches & 1, axis=1)
     bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).view(np.uint64)
-    unlike = values - least
-    most = unlike / 2 + 3 * np.sqrt(unlike)
-    second = int(np.searchsorted(blocks, blocks[0], side="right"))
-    split = second < len(blocks)
-    left, right = [], []
-    for at in range(second if split else len(blocks) - 1):
-        start = second if split else at + 1
-        near = np.bitwise_count(bits[start:] ^ bits[at]).sum(axis=1, dtype=np.int64) <= most
-        found = start + np.flatnonzero(near & (groups[start:] != groups[at]))
-        if len(found):
+    second = int(np.searchsorted(parts, parts[0], side="right"))
+    split = second < len(parts)
+    labels = np.arange(len(parts)) if sets is None else np.unique(groups, return_inverse=True)[1]
+    margins = (-forest.slack,) if sets is None else (4, 0, -forest.slack)
+    links, below = [], values + 1
+    for margin in margins:
+        least = min(100, forest.threshold + margin) * values // 100
+        most = (values - least) / 2 + 3 * np.sqrt(values - least)
+        for at in range(second if split else len(parts) - 1):
+            start = second if split else at + 1
+            found = start + np.flatnonzero((labels[start:] != labels[at]) & (groups[start:] != groups[at]))
+            found = found[np.bitwise_count(bits[found] ^ bits[at]).sum(axis=1, dtype=np.int64) <= most]
             small, large = np.minimum(counts[found], counts[at]), np.maximum(counts[found], counts[at])
-            found = found[100 * small >= threshold * large]
-            found = found[_alike(sketches[at], sketches[found]) >= least]
-            left.append(np.full(len(found), at))
-            right.append(found)
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+            found = found[100 * small >= forest.threshold * large]
+            agree = _alike(sketches[at], sketches[found])
+            found = found[(agree >= least) & (agree < below)]
+            if sets is not None and len(found):
+                found = found[alike_enough(sets[at], [sets[other] for other in found], forest.threshold)]
+            if len(found):
+                met, first = np.unique(labels[found], return_index=True)
+                links += [(at, int(other)) for other in found[first]]
+                labels[np.isin(labels, met)] = labels[at]
+        below = least
+    return links
 
 
-def _compare(forest: Forest, least: int):
-    """Unlinked pairs of each piece of work; pieces follow each other in a sorted partition."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows of one piece at a time, from a partition sorted by piece."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        pieces = np.asarray(batch.column("piece"))
+        edges = np.flatnonzero(np.r_[not held or held[-1].column("piece")[0].as_py() != pieces[0], pieces[1:] != pieces[:-1]])
+        for start, end in zip([0, *edges[edges > 0]], [*edges[edges > 0], len(pieces)], strict=True):
+            if held and start in edges:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
 
-    def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
-        _, blocks, ids, groups, counts, sketches = rows
-        a, b = unlinked_pairs(blocks, groups, counts, sketches, least, forest.threshold)
-        return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))], ["a", "b"])
+
+def _compare(forest: Forest):
+    """Links of each piece, confirmed where the rows bring their shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = [np.asarray(batch.column(name)) for name in ("piece", "block", "id", "component", "n_shingles")]
-            rows.append(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(batch.num_rows, -1))
-            rows = [np.concatenate(x) for x in zip(held, rows, strict=True)] if held else rows
-            edges = np.flatnonzero(np.r_[True, rows[0][1:] != rows[0][:-1]])
-            for start, end in zip(edges[:-1], edges[1:], strict=True):
-                if end - start > 1:
-                    yield pairs([x[start:end] for x in rows])
-            held = [x[edges[-1] :] for x in rows]
-        if held and len(held[0]) > 1:
-            yield pairs(held)
+        for piece in _pieces(batches):
+            parts, ids, groups, counts = (piece.column(name).to_numpy() for name in ("part", "id", "component", "n_shingles"))
+            sketches = np.frombuffer(b"".join(piece.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+            sets = None
+            if "shingles" in piece.column_names:
+                sets = [np.frombuffer(own, np.uint64) for own in piece.column("shingles").to_pylist()]
+            found = np.array(piece_links(parts, groups, counts, sketches, forest, sets), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], ["a", "b"])
 
     return run
 
 
-def _unlinked(heads: DataFrame, components: DataFrame, forest: Forest, least: int, crowd: int) -> DataFrame:
-    """(a, b): pairs of all regions of over ``crowd`` documents that seem alike but are not connected."""
+def deal(rows: DataFrame, limit: int) -> DataFrame:
+    """(id, component, part, piece): rows (id, component, crowd, weight) in pieces of work.
+
+    Any two rows of a crowd that lie in different components meet in a piece. The largest component is
+    compared with the others only, never with itself, so few outsiders among many copies cost few rows.
+    A piece holds two parts of about ``limit`` weight each. Crowds of one component are left out.
+    """
+    groups = rows.groupBy("crowd", "component").agg(F.sum("weight").alias("weight"))
+    heaviest = F.max(F.struct("weight", "component"))
+    crowds = groups.groupBy("crowd").agg(heaviest.alias("main"), (F.sum("weight") - heaviest["weight"]).alias("rest")).filter("rest > 0")
+    crowds = crowds.select(
+        "crowd",
+        F.col("main.component").alias("main"),
+        F.ceil(F.col("rest") / limit).alias("rest_parts"),
+        F.ceil(F.col("main.weight") / limit).alias("main_parts"),
+    )
+    inside, spread = F.col("component") == F.col("main"), F.xxhash64("id")
+    part = F.when(inside, F.col("rest_parts") + F.pmod(spread, "main_parts")).otherwise(F.pmod(spread, "rest_parts"))
+    meets = F.col("rest_parts") + F.when(inside, 0).otherwise(F.col("main_parts")) - 1
+    placed = rows.join(crowds, "crowd").select("id", "component", "crowd", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), meets)).alias("other"))
+    return placed.select("id", "component", "part", F.xxhash64("crowd", F.least("part", "other"), F.greatest("part", "other")).alias("piece"))
+
+
+def _links_of(pieces: DataFrame, forest: Forest) -> DataFrame:
+    return pieces.repartition("piece").sortWithinPartitions("piece", "part").mapInArrow(_compare(forest), "a long, b long")
+
+
+def _shingled(forest: Forest):
+    """Signature and full shingle set of each text that has one."""
+    sign = _sign(forest)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in slices(batches, "text"):
+            signed = next(sign(iter([batch])))
+            sets = [shingle_set(text, forest.shingle, hashes).tobytes() for text in texts_of(batch.column("text"))]
+            columns = [signed.column(name) for name in ("id", "n_shingles", "digest", "sketch")]
+            made = pa.RecordBatch.from_arrays([*columns, pa.array(sets, pa.binary())], ["id", "n_shingles", "digest", "sketch", "shingles"])
+            yield made.filter(made.column("digest").is_valid())
+
+    return run
+
+
+def _missed_links(texts: DataFrame, heads: DataFrame, components: DataFrame, forest: Forest) -> DataFrame:
+    """(a, b): true links between documents that share a region but are not connected by ``components``.
+
+    Documents that seem alike across components are found by their signatures first. What these links
+    hold together is a crowd, and only for crowds are full shingle sets made and moved.
+    """
+    known = components.withColumnRenamed("node", "id")
     width = 2 * forest.depth
     regions = [F.xxhash64(F.lit(t), F.substring("orders", 1 + t * width, 2 * forest.shallow)) for t in range(forest.trees)]
-    grouped = heads.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rows = grouped.select("id", "component", F.explode(F.array(*regions)).alias("region"))
-    sizes = rows.groupBy("region").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = sizes.filter((F.col("low") < F.col("high")) & (F.col("size") > crowd))
-    blocks = F.ceil(F.col("size") / (4 * forest.region))
-    placed = rows.join(mixed, "region").select("id", "component", "region", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block"))
-    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    piece = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
-    pieces = dealt.select("id", "component", "block", piece.alias("piece")).join(heads.select("id", "n_shingles", "sketch"), "id")
-    ordered = pieces.repartition("piece").sortWithinPartitions("piece", "block")
-    return ordered.mapInArrow(_compare(forest, least), "a long, b long").distinct()
+    grouped = heads.select("id", "orders").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = grouped.select("id", "component", F.explode(F.array(*regions)).alias("crowd"))
+    mixed = rows.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rows = stored(rows.join(mixed.select("crowd"), "crowd").withColumn("weight", F.lit(1)), "regions")
+    seeming = _links_of(deal(rows, 4 * forest.region).join(heads.select("id", "n_shingles", "sketch"), "id"), forest)
+    crowds = connected_components(seeming).select(F.col("node").alias("id"), F.col("component").alias("crowd"))
+
+    sets = texts.join(crowds.select("id"), "id", "left_semi").mapInArrow(
+        _shingled(forest), "id long, n_shingles long, digest binary, sketch binary, shingles binary"
+    )
+    sets = stored(sets.dropDuplicates(["id", "digest"]), "shingles")
+    # A part holds about a thousand documents, or fewer long ones: their sets are in memory together.
+    weighed = sets.groupBy("id").agg((2000 + F.sum("n_shingles")).alias("weight")).join(crowds, "id").join(known, "id", "left")
+    members = weighed.select("id", F.coalesce("component", "id").alias("component"), "crowd", "weight")
+    return _links_of(deal(members, 2_000_000).join(sets.drop("digest"), "id"), forest)
 
 
 def _confirm(forest: Forest):
@@ -307,25 +385,18 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), id_col: str = "d
     ordered = rows.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
     links = ordered.mapInArrow(_neighbours(forest), "a long, b long").filter("a <> b").distinct()
 
-    def confirmed(links: DataFrame) -> DataFrame:
-        pairs = (
-            links.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b")
-        )
-        return pairs.mapInArrow(_confirm(forest), "a long, b long")
-
-    tried = stored(links, "candidates")
-    components = connected_components(confirmed(tried))
-    # Crowded regions offer their most alike pairs first: what these connect needs no further check.
-    for margin, crowd in ((4, forest.region), (0, forest.region), (-forest.slack, 1)):
-        least = min(100, forest.threshold + margin) * forest.values // 100
-        links = stored(_unlinked(heads, components, forest, least, crowd).join(tried, ["a", "b"], "left_anti"), "candidates")
-        if links.isEmpty():
-            continue
-        tried = tried.union(links)
-        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(known.union(confirmed(links)))
+    links = stored(links, "candidates")
+    # Few documents have a candidate, so only their texts are moved.
+    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    near = stored(texts.join(linked, "id", "left_semi"), "texts")
+    pairs = (
+        links.join(near.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(near.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .select("a", "b", "text_a", "text_b")
+    )
+    components = connected_components(pairs.mapInArrow(_confirm(forest), "a long, b long"))
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    components = connected_components(known.union(_missed_links(texts, heads, components, forest)))
 
     named = classes.join(components, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "id").alias("component")
