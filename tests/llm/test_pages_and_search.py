@@ -190,3 +190,12 @@ def test_language_without_labels(spark):
 def test_a_rare_language_is_learned_from_a_small_sample(spark):
     texts = [(f"the house and the river {at}", "en") for at in range(3000)] + [("das haus und der fluss", "de"), ("die straße und das wetter", "de")]
     assert language_id.fit(spark.createDataFrame(texts, "text string, lang string"), rows=20).languages == ["de", "en"]
+
+
+def test_language_is_learned_from_every_labelled_text(spark):
+    # Made-up words: each of the last six texts alone shows that its word belongs to the second language.
+    labelled = spark.range(100_000).selectExpr("'mo ' || id as text", "if(id % 2 = 0, 'xa', 'xb') as lang")
+    words = ["kikiki", "zuzuzu", "pepepe", "hahaha", "wywywy", "rororo"]
+    model = language_id.fit(labelled.union(spark.createDataFrame([(f"{word} " * 50, "xb") for word in words], "text string, lang string")))
+    asked = spark.createDataFrame([(word,) for word in words], "text string")
+    assert {row.lang_pred for row in language_id.identify(asked, model).collect()} == {"xb"}
