@@ -6,9 +6,11 @@ import collections
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import route_oracle as oracle
 from logflow.operators.routing import route_messages, routes_from_spec
+from logflow.plans.common import deliveries_at
 from logflow.sources.archive import read_messages, read_route_fields
 
 
@@ -68,3 +70,14 @@ def test_parse_runs_once_and_scan_is_pruned(spark, small_dir):
     assert plan.count("parseJson(") == 1
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,online_requests)]" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_larger_archives_are_routed_in_more_tasks_not_larger_ones(spark, tmp_path):
+    # Made-up payloads of random text, which does not compress: about 70 MB in one file.
+    noise = F.expr("concat_ws('', transform(sequence(1, 14), i -> sha2(concat(id, '-', i), 512)))")
+    columns = ["'t' as topic", "0 as partition", "id as offset", "cast(null as binary) as key", "timestamp'2026-10-01' as timestamp", "0 as timestamp_type"]
+    rows = spark.range(0, 80_000, 1, 1).select(*map(F.expr, columns), F.unhex(noise).alias("value"))
+    rows.write.parquet(f"{tmp_path}/topic_messages.parquet")
+    spread_out = deliveries_at(spark, str(tmp_path))
+    assert spread_out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 8_000
+    assert spread_out.count() == 80_000
