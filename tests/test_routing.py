@@ -81,3 +81,26 @@ def test_larger_archives_are_routed_in_more_tasks_not_larger_ones(spark, tmp_pat
     spread_out = deliveries_at(spark, str(tmp_path))
     assert spread_out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 8_000
     assert spread_out.count() == 80_000
+
+
+def test_routes_that_exclude_each_other_share_slots(spark):
+    """A row between routing steps grows with the fields of one route, not with the number of routes."""
+    from logflow.operators.routing import Field, Route, RouteSet, field_slots
+
+    time = Field("c_time", "time", required=True)
+    typed = [Route(f"r{i}", "t", (time, Field(f"a{i}", "long"), Field(f"b{i}", "text")), type_value=str(i)) for i in range(20)]
+    every = Route("every", "t", (time, Field("a1", "long"), Field("other", "long")))
+    assert len(set(field_slots(RouteSet(typed)).values())) == 3
+    routes = RouteSet([*typed, every])
+    slots = field_slots(routes)
+    assert slots[(False, "other")] not in {slots[(False, f"a{i}")] for i in range(20)}
+
+    payloads = [
+        '{"messageTypeId": "1", "c_time": "2026-01-02 03:04:05", "a1": 7, "a2": 8, "b1": null, "other": 9}',
+        '{"messageTypeId": "2", "c_time": "2026-01-02 03:04:05", "a1": 7, "a2": "8", "b1": "x", "b2": [1]}',
+    ]
+    rows = [("t", 0, i, bytearray(text.encode())) for i, text in enumerate(payloads)]
+    routed = route_messages(spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, value BINARY"), routes)
+    assert [tuple(r) for r in routed.rows("r1").collect()] == [("2026-01-02 03:04:05", 7, "null", "2026-01-02")]
+    assert [tuple(r) for r in routed.rows("r2").collect()] == [("2026-01-02 03:04:05", 8, "[1]", "2026-01-02")]
+    assert sorted(r.other or 0 for r in routed.rows("every").collect()) == [0, 9]
