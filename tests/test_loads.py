@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from logflow.operators.routing import route_messages, routes_from_spec
+from logflow.operators.routing import Field, Route, RouteSet, route_messages, routes_from_spec
 from logflow.plans import loads
 from logflow.plans.common import route_rows_at
 from logflow.sinks.tables import TableLayout, path_exists
@@ -157,3 +157,12 @@ def test_reload_empties_a_day_that_nothing_fills_any_more(spark, small_dir, tmp_
     loads.reload_partition(spark, msgs.where("false"), routes, layout, day)
     after = loads.read_table(spark, layout.table("request_logs"), schema).groupBy("c_date").count().orderBy("c_date").collect()
     assert after == [r for r in before if r["c_date"] != day]
+
+
+def test_a_reload_judges_only_deliveries_that_may_be_of_the_day(spark):
+    """The payloads are made up for the test; the second hides the day behind an escape."""
+    texts = ['{"c_time": "2026-10-15 01:02:03"}', '{"c_time": "\\u0032026-10-15 01:02:03"}', '{"c_time": "2026-10-16 01:02:03"}', None]
+    rows = [(i, None if text is None else bytearray(text.encode())) for i, text in enumerate(texts)]
+    route = Route("logs", "t", (Field("c_time", "time", required=True),))
+    kept = loads.may_be_dated(spark.createDataFrame(rows, "offset BIGINT, value BINARY"), RouteSet([route]), "2026-10-15")
+    assert sorted(row.offset for row in kept.collect()) == [0, 1]
