@@ -104,3 +104,20 @@ def test_routes_that_exclude_each_other_share_slots(spark):
     assert [tuple(r) for r in routed.rows("r1").collect()] == [("2026-01-02 03:04:05", 7, "null", "2026-01-02")]
     assert [tuple(r) for r in routed.rows("r2").collect()] == [("2026-01-02 03:04:05", 8, "[1]", "2026-01-02")]
     assert sorted(r.other or 0 for r in routed.rows("every").collect()) == [0, 9]
+
+
+def test_fields_travel_as_one_column_and_come_from_their_own_parse(spark):
+    """Copying many columns between the routing steps costs more than judging them."""
+    from logflow.operators.routing import Field, Route, RouteSet
+
+    time = Field("c_time", "time", required=True)
+    plain = Route("plain", "t", (time, Field("User`Id", "long"), Field("note", "text")))
+    folded = Route("folded", "t", (time, Field("userId", "long"), Field("note", "str")), type_value="1", fold_case=True)
+    wide = Route("plain", "t", (time, *[Field(f"k{i}", "long") for i in range(50)]))
+    payload = '{"messageTypeId": "1", "c_time": "2026-01-02 03:04:05", "USERID": 7, "User`Id": "8", "note": "Kept"}'
+    rows = spark.createDataFrame([("t", 0, 0, bytearray(payload.encode()))], "topic STRING, partition INT, offset BIGINT, value BINARY")
+
+    routed = route_messages(rows, RouteSet([plain, folded]))
+    assert [tuple(r) for r in routed.rows("plain").collect()] == [("2026-01-02 03:04:05", 8, "Kept", "2026-01-02")]
+    assert [tuple(r) for r in routed.rows("folded").collect()] == [("2026-01-02 03:04:05", 7, "kept", "2026-01-02")]
+    assert len(route_messages(rows, RouteSet([wide])).df.columns) == len(route_messages(rows, RouteSet([plain])).df.columns)
